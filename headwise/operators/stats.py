@@ -70,6 +70,7 @@ def cell_measures(quantiles: bool = True) -> list[Column]:
         F.sum(n).alias("record_count"),
         F.try_divide(hs, hn).alias("avg_wait"),
         F.when(hn >= 2, F.sqrt(F.greatest(F.lit(0.0), var))).alias("std_dev"),
+        F.coalesce(hn, F.lit(0)).alias("headways"),
     ]
     if quantiles:
         out.append(F.percentile(h, F.array(F.lit(0.5), F.lit(0.9)), n).alias("_q"))
@@ -81,7 +82,8 @@ def cell_measures(quantiles: bool = True) -> list[Column]:
 
 
 def finish_stats(cells: DataFrame, keys: list[str], quantiles: bool = True) -> DataFrame:
-    """Second aggregation level: the statistics columns per key."""
+    """Second aggregation level: the statistics columns per key, plus
+    ``headways``, the number of rows with an effective headway."""
     out = cells.groupBy(*keys).agg(*cell_measures(quantiles))
     cols = [F.col(k) for k in keys]
     for c in STAT_COLUMNS:
@@ -91,7 +93,7 @@ def finish_stats(cells: DataFrame, keys: list[str], quantiles: bool = True) -> D
             cols.append((F.col("_q")[1] if quantiles else F.lit(None).cast("double")).alias(c))
         else:
             cols.append(F.col(c))
-    return out.select(*cols)
+    return out.select(*cols, "headways")
 
 
 def headway_stats(dep: DataFrame, keys: list[str], quantiles: bool = True) -> DataFrame:
