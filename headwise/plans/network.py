@@ -149,8 +149,26 @@ def worst_stops_top_k(dep: DataFrame, line_options: DataFrame, corridor_stops: D
             .select("line", "position", "stop_name", "avg_wait", "std_dev", "record_count"))
 
 
+def approx_stop_percentiles(dep: DataFrame, kll_k: int = 1000) -> DataFrame:
+    """Approximate median and 90th percentile per stop from KLL sketches.
+
+    Sketches merge map-side, so a hot stop costs one sketch per task.  With
+    k = 1000 the rank error is about 0.35%, inside 1% of the headway count.
+    """
+    df = with_headway(scan_departures(dep)).where(F.col("h").isNotNull())
+    sk = df.groupBy("stop_name").agg(F.count(F.lit(1)).alias("headways"),
+                                     F.kll_sketch_agg_double("h", F.lit(kll_k)).alias("_s"))
+    return sk.select("stop_name", "headways",
+                     F.kll_sketch_get_quantile_double("_s", F.lit(0.5)).alias("median_wait_approx"),
+                     F.kll_sketch_get_quantile_double("_s", F.lit(0.9)).alias("p90_wait_approx"))
+
+
 # Jobs.
 
+def run_approx_stop_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_stop_percentiles(Tables(spark, tables_dir).departures)
+
+
 def run_band_stop_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return band_stop_stats(Tables(spark, tables_dir).departures)
 
