@@ -127,9 +127,25 @@ def sparse_selection_inventory(departures: DataFrame, line_options: DataFrame,
     ).withColumn("clusterable", F.col("defined_stops") >= 3)
 
 
+# Groups an exact-quantile aggregate keeps in its per-task hash map before
+# it falls back to sorting.  The cube has many small groups (one per
+# selection and stop), whose value maps fit comfortably; past this bound
+# Spark still falls back to sort-based aggregation, which spills.
+QUANTILE_HASH_GROUPS = "4096"
+_FALLBACK_CONF = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
+
 def _write(spark: SparkSession, df: DataFrame, job: str, output: str | None) -> DataFrame:
     path = output or new_run_dir(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(_FALLBACK_CONF, None)
+    spark.conf.set(_FALLBACK_CONF, QUANTILE_HASH_GROUPS)
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_FALLBACK_CONF)
+        else:
+            spark.conf.set(_FALLBACK_CONF, before)
     return spark.read.parquet(path)
 
 
