@@ -24,6 +24,7 @@ from headwise.functions.params import (
     supplied_col,
 )
 from headwise.operators.joins import join_null_safe
+from headwise.operators.lookups import broadcast_if_small
 from headwise.operators.stats import CELL_VALUE_COLUMNS, finish_stats, headway_cells
 
 CELL_KEYS = ["stop_name", "route_id", "weekday", "band", "month"]
@@ -129,7 +130,10 @@ def selection_stats(cells: DataFrame, memberships: DataFrame, keys: list[str],
     columns; ``keys`` are the output selection columns.  When ``wanted``
     lists selections (by ``keys``), cells are expanded only for those.
     """
-    joined = join_null_safe(cells, memberships, ["stop_name", "route_id"])
+    # Memberships hold one row per (stop, route, place): bounded by the
+    # network, not by the data.  Broadcasting them keeps the large cell side
+    # partitioned, so the expansion runs in every task.
+    joined = join_null_safe(cells, broadcast_if_small(memberships), ["stop_name", "route_id"])
     rows = explode_choices(joined)
     if wanted is not None:
         rows = join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwise.operators.joins import join_null_safe
+from headwise.operators.lookups import broadcast_if_small
 from headwise.operators.selections import (
     explode_choices,
     line_places,
@@ -90,7 +91,8 @@ def approx_filter_cube(departures: DataFrame, line_options: DataFrame,
         F.kll_sketch_agg_double(h, F.lit(kll_k)).alias("sketch")), "approx-cube-cells")
     pairs = cells.select("stop_name", "route_id").distinct()
     members = line_memberships(pairs, line_options, corridor_stops)
-    rows = explode_choices(join_null_safe(cells, members, ["stop_name", "route_id"]))
+    rows = explode_choices(join_null_safe(cells, broadcast_if_small(members),
+                                          ["stop_name", "route_id"]))
     hn, hs, hss = F.sum("hn"), F.sum("hs"), F.sum("hss")
     merged = rows.groupBy(*CUBE_KEYS, "stop_name").agg(
         F.try_divide(F.sum("lat_s"), F.sum("lat_n")).alias("lat"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from headwise.functions.headway import time_band, weekday_name
 from headwise.operators.joins import join_null_safe
+from headwise.operators.lookups import broadcast_if_small
 from headwise.operators.selections import line_places, place_memberships, selection_cells
 from headwise.operators.stats import (
     drop_undefined_stats,
@@ -119,7 +120,7 @@ def _line_cells(dep: DataFrame, line_options: DataFrame, corridor_stops: DataFra
                                kinds=("all", "route", "corridor", "prefix"))
     members = join_null_safe(places, line_places(line_options),
                              ["place_kind", "place_value"]).select("stop_name", "route_id", "line")
-    return join_null_safe(cells, members, ["stop_name", "route_id"])
+    return join_null_safe(cells, broadcast_if_small(members), ["stop_name", "route_id"])
 
 
 def line_option_summary(dep: DataFrame, line_options: DataFrame,
