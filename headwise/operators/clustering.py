@@ -77,7 +77,8 @@ def kmeans_labels(points: DataFrame, zcols: list[str], k: int, n_points: int,
         return points.withColumn("cluster", F.lit(0))
     if n_points < DISTRIBUTED_FIT_MIN_POINTS:
         one = points.withColumn("_k", F.lit(k)).withColumn("_g", F.lit(0))
-        return grouped_kmeans(one, ["_g"], zcols, k_col="_k", seed=seed).drop("_g", "_k")
+        fitted = grouped_kmeans(one, ["_g"], zcols, k_col="_k", seed=seed).drop("_g", "_k")
+        return materialize(fitted, "kmeans-labels")
     ordered = (points.repartition(FIT_PARTITIONS, "stop_name")
                .sortWithinPartitions("stop_name"))
     vec = VectorAssembler(inputCols=zcols, outputCol="_features").transform(ordered)
