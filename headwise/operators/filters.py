@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 
 from headwise.functions.headway import band_predicate, weekday_name
 from headwise.functions.params import Selection, is_supplied
-from headwise.operators.lookups import (
-    broadcast_if_small,
-    corridor_stop_names,
-    line_option,
-)
+from headwise.operators.lookups import corridor_stop_names, line_option
 
 
 def filter_stop(dep: DataFrame, stop: str) -> DataFrame:
@@ -130,5 +126,5 @@ def filter_combined(dep: DataFrame, selection: Selection,
 __all__ = [
     "filter_stop", "filter_corridor", "filter_route_family", "filter_route",
     "filter_weekday", "filter_month", "filter_time_of_day", "filter_combined",
-    "line_predicate", "broadcast_if_small",
+    "line_predicate",
 ]

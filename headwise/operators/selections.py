@@ -25,7 +25,7 @@ from headwise.functions.params import (
 )
 from headwise.operators.joins import join_null_safe
 from headwise.operators.lookups import broadcast_if_small
-from headwise.operators.stats import CELL_VALUE_COLUMNS, finish_stats, headway_cells
+from headwise.operators.stats import finish_stats, headway_cells
 
 CELL_KEYS = ["stop_name", "route_id", "weekday", "band", "month"]
 PLACE = ["place_kind", "place_value"]

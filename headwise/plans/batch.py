@@ -18,11 +18,16 @@ from headwise.functions.params import Selection
 from headwise.operators.clustering import (
     attach_cluster_tier,
     grouped_kmeans,
+    kmeans_labels,
     tier_col,
     with_cluster_avg_wait,
 )
 from headwise.operators.display import reliability_col, sparse_col
-from headwise.operators.features import CONSTANT_RELATIVE_TOLERANCE, plan_features
+from headwise.operators.features import (
+    CONSTANT_RELATIVE_TOLERANCE,
+    plan_features,
+    winsorize_features,
+)
 from headwise.operators.joins import join_null_safe
 from headwise.operators.selections import (
     PLACE,
@@ -45,8 +50,6 @@ from headwise.schema import (
     REPORT_COLUMNS,
     REQUEST_ARGUMENTS,
 )
-from headwise.operators.clustering import kmeans_labels
-from headwise.operators.features import winsorize_features
 from headwise.session import materialize, new_run_dir
 from headwise.sources.tables import scan_departures
 

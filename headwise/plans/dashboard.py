@@ -15,6 +15,7 @@ from headwise.operators import features as feat
 from headwise.operators.clustering import (
     attach_cluster_tier,
     cluster_summary,
+    kmeans_labels,
     rank_clusters,
     stand_in_cluster,
     with_cluster_avg_wait,
@@ -37,7 +38,6 @@ from headwise.operators.filters import (
     filter_time_of_day,
     filter_weekday,
 )
-from headwise.operators.clustering import kmeans_labels
 from headwise.operators.stats import (
     drop_undefined_stats,
     stop_wait_stats,

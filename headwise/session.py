@@ -25,13 +25,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the SparkContext a reliable checkpoint folder if it has none."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never share output."""
     return f"{work_root(spark)}/{RUNS_FOLDER}/{job}/{uuid.uuid4().hex}"
