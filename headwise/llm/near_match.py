@@ -9,8 +9,8 @@ The steps, each a Spark job over tables:
    bucket's smallest id; confirmed links merge most of a group of copies in
    time linear in its size.
 4. Buckets that still hold several components are cut into blocks.  Blocks of
-   one bucket compare sketches, and only pairs from different components
-   whose sketches agree well enough leave the task.
+   one bucket are compared by sketches and short hashes, and only pairs that
+   link different components leave the task.
 5. Those pairs are confirmed on the full sets, and all links give components.
 """
 
@@ -72,7 +72,8 @@ def _sets(shingle_words: int) -> Callable:
         for batch in batches:
             found = [shingle_set(word_hashes(text), shingle_words) for text in batch["text"]]
             yield pd.DataFrame({"node": batch["node"], "shingles": [x.tobytes() for x in found], "sketch": [
-                (hasher.minima(x) & np.uint32(255)).astype(np.uint8).tobytes() for x in found]})
+                (hasher.minima(x) & np.uint32(255)).astype(np.uint8).tobytes() for x in found],
+                "short": [np.unique((x >> np.uint64(32)).astype(np.uint32)).tobytes() for x in found]})
 
     return run
 
@@ -87,25 +88,48 @@ def _confirm(percent: int) -> Callable:
     return run
 
 
-def _compare(threshold: float) -> Callable:
+def _compare(percent: int) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for left, right, same in zip(batch["left"], batch["right"], batch["same"]):
-                a, b = ([x["node"] for x in side] for side in (left, right))
-                part_a, part_b = (np.array([x["component"] for x in side]) for side in (left, right))
-                seen_a, seen_b = (np.frombuffer(b"".join(x["sketch"] for x in side), np.uint8).reshape(len(side), -1)
-                                  for side in (left, right))
-                for i in range(len(a)):
-                    first = i + 1 if same else 0
-                    agree = (seen_b[first:] == seen_a[i]).mean(axis=1)
-                    for j in np.flatnonzero((agree >= threshold) & (part_b[first:] != part_a[i])):
-                        found.append((a[i], b[first + j]))
-            yield pd.DataFrame(found, columns=["a", "b"]).drop_duplicates()
+                found += _links(left, right if not same else left, same, percent)
+            yield pd.DataFrame(found, columns=["a", "b"])
 
     return run
 
 
+def _links(left: list, right: list, same: bool, percent: int) -> list[tuple[int, int]]:
+    """Pairs of two blocks that link different components.
+
+    Sketches rule out most pairs.  The short hashes decide the others up to
+    one hundredth; a pair clearly above the threshold joins its components
+    here, so that no further pair between them is needed.
+    """
+    groups = {text["component"]: text["component"] for text in (*left, *right)}
+
+    def group(name: int) -> int:
+        while groups[name] != name:
+            groups[name] = name = groups[groups[name]]
+        return name
+
+    found = []
+    sketches = np.frombuffer(b"".join(text["sketch"] for text in right), np.uint8).reshape(len(right), -1)
+    parts = np.array([text["component"] for text in right])
+    sets = [np.frombuffer(text["short"], np.uint32) for text in right]
+    for i, text in enumerate(left):
+        first = i + 1 if same else 0
+        agree = (sketches[first:] == np.frombuffer(text["sketch"], np.uint8)).mean(axis=1)
+        own = np.frombuffer(text["short"], np.uint32)
+        for j in first + np.flatnonzero((agree >= percent / 100 - SLACK) & (parts[first:] != text["component"])):
+            one, other = group(text["component"]), group(right[j]["component"])
+            if one != other and jaccard_at_least(own, sets[j], percent - 1):
+                found.append((text["node"], right[j]["node"]))
+                if jaccard_at_least(own, sets[j], percent + 1):
+                    groups[one] = other
+    return found
+
+
 def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The texts whose node is in ``ids``; few ids are broadcast, more shuffled."""
     few = ids.count() <= BROADCAST_IDS
@@ -134,7 +158,7 @@ def near_groups(texts: DataFrame, percent: int = 75, shingle_words: int = 5,
     shared = banded.groupBy("band").agg(F.min("node").alias("root"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(banded.join(shared, "band"), "buckets")
     sets = materialize(_only(texts, members.select("node").distinct()).mapInPandas(
-        _sets(shingle_words), "node long, shingles binary, sketch binary"), "sets")
+        _sets(shingle_words), "node long, shingles binary, sketch binary, short binary"), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -147,14 +171,14 @@ def near_groups(texts: DataFrame, percent: int = 75, shingle_words: int = 5,
     placed = members.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = materialize(placed, "placed")
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    blocks = (placed.join(split.select("band"), "band").join(sets.select("node", "sketch"), "node")
+    blocks = (placed.join(split.select("band"), "band").join(sets.select("node", "sketch", "short"), "node")
               .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)))
-              .groupBy("band", "block").agg(F.collect_list(F.struct("node", "component", "sketch")).alias("texts")))
+              .groupBy("band", "block").agg(F.collect_list(F.struct("node", "component", "sketch", "short")).alias("texts")))
     blocks = materialize(blocks, "blocks")
     left = blocks.select("band", F.col("block").alias("i"), F.col("texts").alias("left"))
     right = blocks.select("band", F.col("block").alias("j"), F.col("texts").alias("right"))
     likely = (left.join(right, "band").where("i <= j").select("left", "right", F.expr("i = j").alias("same"))
-              .mapInPandas(_compare(percent / 100 - SLACK), "a long, b long"))
+              .mapInPandas(_compare(percent), "a long, b long"))
     rest = confirmed(likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     groups = components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
 
