@@ -3,7 +3,8 @@
 A line within k edits of another keeps at least one of k + 1 segments intact.
 So every distinct line is indexed by its segments, and every line looks for
 lines up to k characters shorter by those of its substrings that can match a
-segment, given both lengths.  Only pairs that meet so are compared.
+segment, given both lengths.  Pairs that meet so and hold nearly the same letters are
+compared.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from headwise.sources.tables import table_path
 EDITS = 2
 #: Fewest characters of a line for which edits are allowed; shorter lines match exactly.
 LEAST_LENGTH = 30
+#: Letters whose counts rule out pairs before their texts are compared.
+LETTERS = "etaoinsrhldcumgp"
 #: Lines of one text that a line's position can tell apart.
 LINES = 1 << 24
 
@@ -63,6 +66,19 @@ def _probe_keys(edits: int) -> Column:
     return F.expr("array(" + ", ".join(keys) + ")")
 
 
+def _letter_counts() -> Column:
+    """Each letter's count modulo 16, packed into one long."""
+    return F.expr(" | ".join(
+        f"shiftleft(cast((octet_length(text) - octet_length(replace(text, '{letter}', ''))) & 15 AS BIGINT), {4 * i})"
+        for i, letter in enumerate(LETTERS)))
+
+
+def _counts_allow(left: str, right: str, edits: int) -> Column:
+    """Whether packed counts differ by ``2 * edits`` in all at most, as an edit changes two."""
+    one, other = ([f"(shiftrightunsigned({side}, {4 * i}) & 15)" for i in range(len(LETTERS))] for side in (left, right))
+    return F.expr(" + ".join(f"least(({a} - {b}) & 15, ({b} - {a}) & 15)" for a, b in zip(one, other)) + f" <= {2 * edits}")
+
+
 def within_edits(left: str, right: str, edits: int) -> Column:
     """Whether two strings are at most ``edits`` edits apart.
 
@@ -95,10 +111,12 @@ def similar_lines(lines: DataFrame, edits: int = EDITS, least_length: int = LEAS
     ``lines`` has a unique long ``first`` and a distinct ``text``; lines with
     fewer than ``least_length`` characters take no part.
     """
-    long = lines.select("first", "text", F.length("text").alias("size")).where(F.col("size") >= least_length)
-    index = long.select(F.col("first").alias("a"), F.explode(_index_keys(edits)).alias("key"))
-    probes = long.select(F.col("first").alias("b"), F.explode(_probe_keys(edits)).alias("key"))
-    met = index.join(probes, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    long = lines.select("first", "text", F.length("text").alias("size"), _letter_counts().alias("letters")).where(
+        F.col("size") >= least_length)
+    index = long.select(F.col("first").alias("a"), F.col("letters").alias("letters_a"), F.explode(_index_keys(edits)).alias("key"))
+    probes = long.select(F.col("first").alias("b"), F.col("letters").alias("letters_b"), F.explode(_probe_keys(edits)).alias("key"))
+    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & _counts_allow("letters_a", "letters_b", edits))
+    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     met = materialize(met.distinct(), "line-pairs")
     pairs = (met.join(lines.select(F.col("first").alias("a"), F.col("text").alias("left")), "a")
              .join(lines.select(F.col("first").alias("b"), F.col("text").alias("right")), "b"))
