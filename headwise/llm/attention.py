@@ -44,7 +44,7 @@ class Counts:
         self.pairs, self.seen, before, after = self.pairs[own], self.seen[own].astype(float), before[own], after[own]
         self.total = np.bincount(before, self.seen, OWN + 2)
         self.spare = np.bincount(before, minlength=OWN + 2) + 1.0  # weight of the ids' own shares
-        table = np.bincount(before * CLASSES + self.kind[after], self.seen, (OWN + 2) * CLASSES).reshape(-1, CLASSES)
+        table = np.bincount(before * CLASSES + self.kind[after], self.seen, (OWN + 2) * CLASSES).reshape(-1, CLASSES).astype(float)
         table += self.spare[:, None] * np.bincount(self.kind, self.share, CLASSES)
         self.prior = np.log(np.maximum(table / (self.total + self.spare)[:, None], 1e-12)).astype(np.float32)
 

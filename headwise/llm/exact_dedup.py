@@ -98,7 +98,8 @@ def exact_duplicates(docs: DataFrame, fields: tuple = FIELDS, piece: int = PIECE
     columns = "row long, doc_id long, size long, print1 long, print2 long"
     short = texts.where(F.octet_length("data") <= piece).select(row, "doc_id", size, "data", F.lit(0).cast("long").alias("rest"))
     parts = (texts.where(F.octet_length("data") > piece)
-             .select(row, "doc_id", size, F.explode(F.expr(_pieces(piece))).alias("part"))
+             .select(row, "doc_id", size, "data")  # numbered before the rows are split
+             .select("row", "doc_id", "size", F.explode(F.expr(_pieces(piece))).alias("part"))
              .select("row", "doc_id", "size", "part.data", "part.rest").repartition("row", "rest"))
     total = [(F.sum(name) % modulus).alias(name) for name, (modulus, _) in zip(PRINT[1:], fields)]
     prints = materialize(short.mapInPandas(_hash(fields), columns).select("doc_id", *PRINT).unionByName(
