@@ -15,9 +15,6 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Bound on the extra Lloyd passes after the iteration limit.
-EXTRA_LLOYD_ROUNDS = 50
-
 
 def _kmeans_pp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """k-means++ seeding: spread the first centres by squared distance."""
@@ -31,8 +28,7 @@ def _kmeans_pp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     return np.asarray(centers)
 
 
-def lloyd(x: np.ndarray, k: int, seed: int = 42,
-          max_iter: int = 300) -> np.ndarray:
+def lloyd(x: np.ndarray, k: int, seed: int = 42) -> np.ndarray:
     """Labels of a converged Lloyd run from k-means++ seeds.
 
     Stops when no point changes cluster, so every point ends nearest to its
@@ -47,7 +43,7 @@ def lloyd(x: np.ndarray, k: int, seed: int = 42,
     rng = np.random.default_rng(seed)
     centers = _kmeans_pp(x, min(k, n), rng)
     labels = np.argmin(((x[:, None, :] - centers[None]) ** 2).sum(-1), axis=1)
-    for _ in range(max_iter + EXTRA_LLOYD_ROUNDS):
+    while True:
         present = np.unique(labels)
         centers = np.stack([x[labels == c].mean(axis=0) for c in present])
         d = ((x[:, None, :] - centers[None]) ** 2).sum(-1)

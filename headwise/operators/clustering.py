@@ -22,10 +22,8 @@ from headwise.session import materialize
 # Fixed partitioning of the points before fitting, so one seed gives one
 # clustering whatever the upstream partitioning was.
 FIT_PARTITIONS = 8
-# Bound on the extra Lloyd passes that settle a fit at a fixed point.
-POLISH_ROUNDS = 50
-# From this many points on, one selection is fitted by distributed KMeans.
-DISTRIBUTED_FIT_MIN_POINTS = 200_000
+# Rounds of k-means|| seeding; more than the default keep clear groups apart.
+SEEDING_STEPS = 5
 
 
 def _nearest_label(zcols: list[str], centers: dict[int, list[float]],
@@ -51,38 +49,31 @@ def settle_labels(labeled: DataFrame, zcols: list[str]) -> DataFrame:
 
     A fit stopped by an iteration limit or tolerance can leave a boundary
     point nearer another cluster's mean; these passes reach the fixed point.
+    Each pass that moves a point lowers the total distance, so they end.
     """
-    for _ in range(POLISH_ROUNDS):
+    while True:
         centers = _centers(labeled, zcols)
         moved = labeled.withColumn("_new", _nearest_label(zcols, centers, F.col("cluster")))
         if moved.where(F.col("_new") != F.col("cluster")).limit(1).count() == 0:
             return labeled
         labeled = materialize(moved.withColumn("cluster", F.col("_new")).drop("_new"),
                               "kmeans-settle")
-    return labeled
 
 
-def kmeans_labels(points: DataFrame, zcols: list[str], k: int, n_points: int,
+def kmeans_labels(points: DataFrame, zcols: list[str], k: int,
                   seed: int = KMEANS_SEED, max_iter: int = KMEANS_MAX_ITER) -> DataFrame:
     """Points with a cluster label (int 0..k-1) for one selection.
 
-    k = 1 labels every point 0.  Up to ``DISTRIBUTED_FIT_MIN_POINTS`` points
-    (one per stop, so a whole network) are fitted in a single pandas task:
-    a distributed fit would spend its time on job overhead.  Larger inputs
-    use Spark ML KMeans (k-means|| seeding, tolerance 0) followed by
-    ``settle_labels``.  Either way the grouping is converged, and fewer than
-    k labels appear when points coincide.
+    k = 1 labels every point 0.  Spark ML KMeans (k-means|| seeding, tolerance
+    0) is followed by ``settle_labels``, so the grouping is converged; fewer
+    than k labels appear when points coincide.
     """
     if k <= 1 or not zcols:
         return points.withColumn("cluster", F.lit(0))
-    if n_points < DISTRIBUTED_FIT_MIN_POINTS:
-        one = points.withColumn("_k", F.lit(k)).withColumn("_g", F.lit(0))
-        fitted = grouped_kmeans(one, ["_g"], zcols, k_col="_k", seed=seed).drop("_g", "_k")
-        return materialize(fitted, "kmeans-labels")
     ordered = (points.repartition(FIT_PARTITIONS, "stop_name")
                .sortWithinPartitions("stop_name"))
     vec = VectorAssembler(inputCols=zcols, outputCol="_features").transform(ordered)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0,
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initSteps=SEEDING_STEPS,
                    featuresCol="_features", predictionCol="cluster").fit(vec)
     labeled = (model.transform(vec).drop("_features")
                .withColumn("cluster", F.col("cluster").cast("int")))

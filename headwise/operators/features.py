@@ -114,10 +114,10 @@ def winsorize_features(stats: DataFrame, plan: FeaturePlan) -> DataFrame:
 def standardize_features(stats: DataFrame, plan: FeaturePlan) -> DataFrame:
     """z_<feature> columns of the capped features; NULL for features not kept.
 
-    No rows when the selection is below the gate.
+    No rows when the selection is below the gate or no stop is complete.
     """
     capped = winsorize_features(stats, plan)
-    if not plan.clustered:
+    if not plan.clustered or plan.complete == 0:
         return capped.where(F.lit(False)).select(
             "stop_name", *[F.lit(None).cast("double").alias(f"z_{f}") for f in FEATURES])
     return capped.select("stop_name", *[

@@ -64,8 +64,13 @@ def filter_weekday(dep: DataFrame, day: str) -> DataFrame:
 
 
 def filter_month(dep: DataFrame, month: int) -> DataFrame:
-    """Departures in one month of the year, all years pooled."""
-    return dep.where(F.month("service_date") == F.lit(int(month)))
+    """Departures in one month of the year, all years pooled; none outside 1..12."""
+    return dep.where(month_predicate(int(month)))
+
+
+def month_predicate(month: int) -> Column:
+    """Whether the operating day is in this month; false for any number outside 1..12."""
+    return F.month("service_date") == month if 1 <= month <= 12 else F.lit(False)
 
 
 def filter_time_of_day(dep: DataFrame, band: str | None) -> DataFrame:
@@ -116,7 +121,7 @@ def filter_combined(dep: DataFrame, selection: Selection,
     if is_supplied(selection.day):
         preds.append(weekday_name() == selection.day)
     if month is not None:
-        preds.append(F.month("service_date") == F.lit(month))
+        preds.append(month_predicate(month))
     band = selection.band()
     if band is not None:
         preds.append(band_predicate(band))

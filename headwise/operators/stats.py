@@ -56,8 +56,8 @@ def cell_measures(quantiles: bool = True) -> list[Column]:
     """Second-level aggregate expressions over headway cells.
 
     The sample deviation uses the sum of squares of the cell values; for
-    whole-second headways every sum is exact.  Deviation is NULL below two
-    headways; quantiles interpolate linearly at position q*(n-1).
+    whole-second headways every sum is exact, and equal headways have a
+    deviation of exactly 0.  Deviation is NULL below two headways; quantiles interpolate linearly at position q*(n-1).
     """
     h, n = F.col("h"), F.col("n")
     hn = F.sum(F.when(h.isNotNull(), n))
@@ -69,7 +69,8 @@ def cell_measures(quantiles: bool = True) -> list[Column]:
         F.try_divide(F.sum("lon_s"), F.sum("lon_n")).alias("lon"),
         F.sum(n).alias("record_count"),
         F.try_divide(hs, hn).alias("avg_wait"),
-        F.when(hn >= 2, F.sqrt(F.greatest(F.lit(0.0), var))).alias("std_dev"),
+        F.when(hn >= 2, F.when(F.min(h) == F.max(h), 0.0).otherwise(
+            F.sqrt(F.greatest(F.lit(0.0), var)))).alias("std_dev"),
         F.coalesce(hn, F.lit(0)).alias("headways"),
     ]
     if quantiles:

@@ -14,9 +14,11 @@ batch after a failure, or merging it twice, leaves the table unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headwise.operators.feed import latest_versions
 from headwise.schema import DEPARTURE_COLUMNS, DEPARTURES_SCHEMA
+from headwise.session import path_status
 
 PARTITION = "service_date"
 
@@ -34,13 +36,16 @@ def read_event_table(spark: SparkSession, path: str) -> DataFrame:
 def upsert_events(spark: SparkSession, path: str, batch: DataFrame, staging: str) -> None:
     """Merge ``batch`` into the event table at ``path``, latest version wins.
 
-    ``staging`` is a new folder for the rewritten partitions.
+    ``staging`` belongs to this batch alone.  If an earlier attempt finished
+    it, the attempt may have died while replacing days of the table, so the
+    staged days are published again instead of merging with what is left.
     """
-    touched = batch.select(PARTITION).distinct()
-    current = read_event_table(spark, path).join(touched, PARTITION, "left_semi")
-    merged = latest_versions(current.unionByName(batch.select(*DEPARTURE_COLUMNS)))
-    (merged.select(*DEPARTURE_COLUMNS).hint("rebalance", PARTITION)
-     .write.mode("errorifexists").partitionBy(PARTITION).parquet(staging))
+    if path_status(spark, f"{staging}/_SUCCESS") is None:
+        days = [row[0] for row in batch.select(PARTITION).distinct().collect()]  # calendar days
+        current = read_event_table(spark, path).where(F.col(PARTITION).isin(days))
+        merged = latest_versions(current.unionByName(batch.select(*DEPARTURE_COLUMNS)))
+        (merged.select(*DEPARTURE_COLUMNS).hint("rebalance", PARTITION)
+         .write.mode("overwrite").partitionBy(PARTITION).parquet(staging))
     staged = spark.read.schema(DEPARTURES_SCHEMA).parquet(staging).select(*DEPARTURE_COLUMNS)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))

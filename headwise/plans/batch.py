@@ -222,7 +222,7 @@ def fitted_tier_assignment(departures: DataFrame, line_options: DataFrame,
         return stats.select("stop_name", "avg_wait", F.lit(None).cast("int").alias("cluster_rank"),
                             F.lit("unclustered").alias("tier"))
     points, zcols = with_z(winsorize_features(net, plan), plan)
-    labeled = kmeans_labels(points, zcols, min(MAX_CLUSTERS, plan.complete), plan.complete)
+    labeled = kmeans_labels(points, zcols, min(MAX_CLUSTERS, plan.complete))
     fit = with_cluster_avg_wait(labeled)
     centres = fit.groupBy("cluster").agg(F.first("cluster_avg_wait").alias("w"),
                                          *[F.avg(z).alias(z) for z in zcols]).collect()

@@ -87,6 +87,7 @@ def approx_filter_cube(departures: DataFrame, line_options: DataFrame,
         F.sum(F.when(F.col("is_peak"), h)).alias("pk_s"),
         F.count(F.when(F.col("is_offpeak"), h)).alias("op_n"),
         F.sum(F.when(F.col("is_offpeak"), h)).alias("op_s"),
+        F.min(h).alias("h_min"), F.max(h).alias("h_max"),
         F.kll_sketch_agg_double(h, F.lit(kll_k)).alias("sketch")), "approx-cube-cells")
     pairs = cells.select("stop_name", "route_id").distinct()
     members = line_memberships(pairs, line_options, corridor_stops)
@@ -98,7 +99,8 @@ def approx_filter_cube(departures: DataFrame, line_options: DataFrame,
         F.try_divide(F.sum("lon_s"), F.sum("lon_n")).alias("lon"),
         F.sum("n").alias("record_count"),
         F.try_divide(hs, hn).alias("avg_wait"),
-        F.when(hn >= 2, F.sqrt(F.greatest(F.lit(0.0), (hss - hs * hs / hn) / (hn - 1))))
+        F.when(hn >= 2, F.when(F.min("h_min") == F.max("h_max"), 0.0).otherwise(
+            F.sqrt(F.greatest(F.lit(0.0), (hss - hs * hs / hn) / (hn - 1)))))
         .alias("std_dev"),
         F.try_divide(F.sum("pk_s"), F.sum("pk_n")).alias("peak_wait"),
         F.try_divide(F.sum("op_s"), F.sum("op_n")).alias("offpeak_wait"),

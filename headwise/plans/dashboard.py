@@ -219,16 +219,23 @@ def run_kmeans_stops(spark: SparkSession, tables_dir: str, line=None, stop=None,
         return stats.where(F.lit(False)).select(
             "stop_name", F.lit(None).cast("int").alias("cluster"))
     points, zcols = with_z(feat.winsorize_features(stats, plan), plan)
-    labeled = kmeans_labels(points, zcols, min(max_clusters, plan.complete), plan.complete)
+    labeled = kmeans_labels(points, zcols, min(max_clusters, plan.complete))
     return labeled.select("stop_name", "cluster")
 
 
 def run_stop_reliability_report(spark: SparkSession, tables_dir: str, line=None, stop=None,
-                                day=None, time_of_day=None, month=None) -> DataFrame:
-    """The dashboard's data endpoint: capped, clustered per-stop statistics."""
+                                day=None, time_of_day=None, month=None,
+                                output: str | None = None) -> DataFrame:
+    """The dashboard's data endpoint: capped, clustered per-stop statistics.
+
+    The rows are also written as JSON Lines, NULL kept as null, to ``output``
+    or a fresh folder under the session's shared checkpoint folder.
+    """
     t = Tables(spark, tables_dir)
-    return stop_reliability_report(t.departures, _selection(line, stop, day, time_of_day, month),
-                                   t.line_options, t.corridor_stops)
+    report = materialize(stop_reliability_report(
+        t.departures, _selection(line, stop, day, time_of_day, month), t.line_options, t.corridor_stops), "report")
+    write_json_lines(report, output or new_run_dir(spark, "report-json"))
+    return report
 
 
 def run_dashboard_stop_view(spark: SparkSession, tables_dir: str, line=None, stop=None,
@@ -248,9 +255,8 @@ def run_export_json_records(spark: SparkSession, tables_dir: str, line=None, sto
     ``output`` defaults to a fresh folder under the session's shared
     checkpoint folder.
     """
-    report = run_stop_reliability_report(spark, tables_dir, line, stop, day, time_of_day, month)
     path = output or new_run_dir(spark, "export_json_records")
-    write_json_lines(report, path)
+    run_stop_reliability_report(spark, tables_dir, line, stop, day, time_of_day, month, path)
     return spark.read.text(path).select(F.col("value").alias("json"))
 
 

@@ -60,18 +60,14 @@ def run_departures_upsert_merge(spark: SparkSession, tables_dir: str,
                                 cutoff: dt.datetime | str = DEFAULT_CUTOFF,
                                 target: str | None = None) -> DataFrame:
     """Build the event table from rows delivered before ``cutoff``, merge the
-    rows delivered from ``cutoff`` on, twice, and return the table.
-
-    The second merge replays the same batch, which must change nothing.
-    """
+    rows delivered from ``cutoff`` on and return the table."""
     deps = Tables(spark, tables_dir).departures
     at = F.timestamp_seconds(F.lit(_epoch_seconds(cutoff)))
     run = new_run_dir(spark, "departures_upsert_merge")
     path = target or f"{run}/target"
     create_event_table(deps.where(F.col("recorded_at") < at), path)
     batch = deps.where(F.col("recorded_at") >= at)
-    upsert_events(spark, path, batch, f"{run}/staging-1")
-    upsert_events(spark, path, batch, f"{run}/staging-2")
+    upsert_events(spark, path, batch, f"{run}/staging")
     return read_event_table(spark, path)
 
 

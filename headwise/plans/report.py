@@ -82,7 +82,7 @@ def cluster_stats(stats: DataFrame, plan: FeaturePlan,
             F.lit(None).cast("double").alias("cluster_avg_wait"))
     points, zcols = with_z(capped, plan)
     k = min(max_clusters, plan.complete)
-    labeled = kmeans_labels(points, zcols, k, plan.complete)
+    labeled = kmeans_labels(points, zcols, k)
     return with_cluster_avg_wait(labeled).select(*REPORT_COLUMNS)
 
 

@@ -1,8 +1,8 @@
 """Session helpers: where jobs keep the tables and checkpoints they write.
 
 Jobs write under the folder the cluster names in ``spark.checkpoint.dir``,
-which must be storage every executor can reach.  Only when the session names
-none does a job fall back to a folder under ``spark.sql.warehouse.dir``.
+which must be storage every executor can reach.  Only a local session may
+leave it unset; its jobs then write under ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
@@ -19,12 +19,23 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
     return root.rstrip("/")
 
 
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """``folder`` or ``file`` for a path that exists in its store, else None."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(target):
+        return None
+    return "folder" if store.getFileStatus(target).isDirectory() else "file"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never share output."""
     return f"{work_root(spark)}/{RUNS_FOLDER}/{job}/{uuid.uuid4().hex}"

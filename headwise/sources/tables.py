@@ -18,6 +18,11 @@ from headwise.schema import (
     LINE_OPTIONS_SCHEMA,
     REQUESTS_SCHEMA,
 )
+from headwise.session import path_status
+
+
+# Files that one micro-batch reads at most, so a backlog is worked off in parts.
+FILES_PER_TRIGGER = 1000
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -69,19 +74,15 @@ def stream_source_options(spark: SparkSession, path: str) -> tuple[str, dict]:
     A file stream source watches a folder.  A table stored as one file is
     streamed from its parent folder, limited to that file name.
     """
-    files = spark.read.parquet(path).inputFiles()
     base = path.rstrip("/")
-    is_folder = bool(files) and all(
-        f.split(":", 1)[-1].lstrip("/").startswith(base.lstrip("/") + "/")
-        for f in files)
-    if is_folder:
+    if path_status(spark, base) == "folder":
         return base, {}
     parent, _, name = base.rpartition("/")
     return parent or ".", {"pathGlobFilter": name}
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """A streaming DataFrame over the Parquet files of a table."""
     folder, options = stream_source_options(spark, path)
     reader = spark.readStream.schema(schema).options(**options)

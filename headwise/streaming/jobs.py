@@ -20,7 +20,7 @@ from headwise.operators.feed import clean_headways
 from headwise.operators.upsert import read_event_table, upsert_events
 from headwise.schema import DEPARTURE_COLUMNS, DEPARTURES_SCHEMA
 from headwise.session import new_run_dir
-from headwise.sources.tables import stream_departures, stream_requests, table_path
+from headwise.sources.tables import FILES_PER_TRIGGER, stream_departures, stream_requests, table_path
 
 # Lateness a windowed per-stop mean waits for before its window is final.
 DEFAULT_WATERMARK = "2 hours"
@@ -41,7 +41,7 @@ def _ensure_event_table(spark: SparkSession, path: str) -> None:
 
 
 def ingest_departures(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None,
+                      max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                       available_now: bool = True) -> StreamingQuery:
     """Stream the feed in delivery order into the event-keyed current table.
 
@@ -51,8 +51,10 @@ def ingest_departures(spark: SparkSession, source: str, table: str, checkpoint:
     _ensure_event_table(spark, table)
     stream = stream_departures(spark, source, max_files_per_trigger=max_files_per_trigger)
 
+    stream_id = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex  # batches are numbered by checkpoint
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{table.rstrip('/')}__staging/{batch_id}-{uuid.uuid4().hex}"
+        staging = f"{table.rstrip('/')}__staging/{stream_id}/{batch_id}"
         upsert_events(batch.sparkSession, table, clean_headways(batch), staging)
 
     writer = (stream.writeStream.foreachBatch(upsert)

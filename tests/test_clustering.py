@@ -44,12 +44,12 @@ def test_lloyd_with_coinciding_points():
     assert set(lloyd(x, 4)) == {0}
 
 
-@pytest.mark.parametrize("n_points", [8, 10**9])
-def test_both_fit_paths_separate_pairs(spark, n_points):
+@pytest.mark.parametrize("seed", [1, 42, 77])
+def test_fit_separates_pairs_for_any_seed(spark, seed):
     rows = [(f"s{i}", float(a), float(b)) for i, (a, b) in enumerate(
         [(0, 0), (0, 0), (10, 0), (10, 0), (0, 10), (0, 10), (10, 10), (10, 10)])]
     pts = spark.createDataFrame(rows, "stop_name string, z_a double, z_b double")
-    got = {r["stop_name"]: r["cluster"] for r in kmeans_labels(pts, ZCOLS, 4, n_points).collect()}
+    got = {r["stop_name"]: r["cluster"] for r in kmeans_labels(pts, ZCOLS, 4, seed=seed).collect()}
     assert len(set(got.values())) == 4
     assert all(got[f"s{i}"] == got[f"s{i + 1}"] for i in range(0, 8, 2))
 

@@ -2,6 +2,7 @@
 and by stream with restarts."""
 
 import datetime as dt
+import shutil
 import tempfile
 
 import pytest
@@ -58,3 +59,20 @@ def test_stream_ingest_survives_restarts(spark):
     got = read_event_table(spark, table)
     ok, msg = same_rows(_rows(got), _rows(latest_versions(deps)))
     assert ok, msg
+
+
+def test_replayed_batch_restores_a_day_lost_while_publishing(spark):
+    deps = latest_versions(read_departures(spark, table_path(data_dir("sf0.001"), "departures")))
+    day = deps.agg(F.max("service_date")).first()[0]
+    old, new = deps.where(F.col("service_date") <= day), deps.where(F.col("service_date") == day).limit(3)
+    work = tempfile.mkdtemp(prefix="headwise-replay-")
+    table, staging = f"{work}/current", f"{work}/staging"
+    create_event_table(old, table)
+    want = _rows(read_event_table(spark, table))
+    upsert_events(spark, table, new, staging)
+    upsert_events(spark, table, new, f"{staging}-again")  # merging a batch twice changes nothing
+    # The attempt dies after the day's old folder is gone and before the new one is in place.
+    shutil.rmtree(f"{table}/service_date={day}")
+    upsert_events(spark, table, new, staging)
+    ok, msg = same_rows(_rows(read_event_table(spark, table)), want)
+    assert ok, msg
