@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from headwise.llm.exact_dedup import exact_duplicates
 from headwise.llm.near_dedup import near_duplicates
 from headwise.llm.packing import pack_documents
-from headwise.llm.passages import remove_passages, repeated_passages
+from headwise.llm.passages import remove_repeats
 from headwise.llm.tokens import read_ranks
 from headwise.llm.toxicity import toxicity_score, train_toxicity
 from headwise.session import materialize
@@ -38,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, each repeated passage left in the first one only."""
-    cut = remove_passages(docs, repeated_passages(docs))
+    cut = remove_repeats(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -2,7 +2,8 @@
 
 A passage is a line of a text with enough words.  Near-equal passages meet by
 few short MinHash bands, which find nearly all pairs of the wanted similarity;
-as unrelated passages share no runs of words, few others meet.
+as unrelated passages share no runs of words, few others meet.  What remains is
+searched for long runs of words copied into other paragraphs.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headwise.llm.copied_runs import copied_runs, cut_runs
 from headwise.llm.near_match import near_groups
 from headwise.operators.lookups import broadcast_if_small
 from headwise.session import materialize
@@ -59,12 +61,31 @@ def remove_passages(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
 
 
+def remove_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``docs`` without the runs of words listed in ``runs``; all rows and columns stay."""
+    gone = materialize(runs.groupBy("doc_id").agg(F.collect_set("word").alias("_gone")), "gone-runs")
+    joined = docs.join(broadcast_if_small(gone.withColumnRenamed("doc_id", "_doc"), 200_000), F.col("doc_id") == F.col("_doc"), "left")
+    cut = F.pandas_udf(cut_runs, "string")(F.when(F.col("_gone").isNotNull(), F.col("text")), F.col("_gone"))
+    return joined.withColumn("text", F.coalesce(cut, "text")).select(*docs.columns)
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with each repeated passage left in the first document only."""
+    cut = remove_passages(docs, repeated_passages(docs))
+    return remove_runs(cut, copied_runs(cut))
+
+
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every document of a folder: lines removed and the documents that keep them."""
+    """For every document of a folder: lines removed, runs of words removed from
+    the other lines, and the documents that keep them."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    repeated = repeated_passages(docs).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("line", "first_doc_id", "first_line"))).alias("removed"))
-    return docs.select("doc_id").join(repeated, "doc_id", "left").select(
-        "doc_id", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
-        F.coalesce("removed.line", F.array().cast("array<int>")).alias("removed_lines"),
-        F.array_distinct(F.coalesce("removed.first_doc_id", F.array().cast("array<bigint>"))).alias("kept_in"))
+    repeated = materialize(repeated_passages(docs), "repeated-passages")
+    runs = copied_runs(remove_passages(docs, repeated))
+    none = F.lit(None).cast("int")
+    gone = (repeated.select("doc_id", "line", none.alias("word"), "first_doc_id")
+            .union(runs.select("doc_id", none, "word", "first_doc_id")).groupBy("doc_id")
+            .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in ("line", "word", "first_doc_id"))))
+    lists = [F.coalesce(name, F.array().cast(kind)).alias(alias) for name, kind, alias in (
+        ("line", "array<int>", "removed_lines"), ("word", "array<int>", "removed_runs"), ("first_doc_id", "array<bigint>", "kept_in"))]
+    return docs.select("doc_id").join(gone, "doc_id", "left").select(
+        "doc_id", F.coalesce(F.size("line") + F.size("word"), F.lit(0)).alias("n_removed"), *lists)
