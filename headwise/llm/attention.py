@@ -57,16 +57,44 @@ class Counts:
         return np.log(whole) - self.prior[row, self.kind[after]]
 
 
+#: The weights, which lie one after the other in one array.
+SHAPES = {"query": (OWN + 2, WIDTH), "key": (OWN + 2, WIDTH), "value": (OWN + 2, WIDTH), "own": (OWN + 2, HIDDEN),
+          "mix": (WIDTH, HIDDEN), "out": (HIDDEN, CLASSES), "place": (STRIDE, 2 * STRIDE)}
+SIZE = sum(rows * columns for rows, columns in SHAPES.values())
+
+
+def _named(flat: np.ndarray) -> dict[str, np.ndarray]:
+    """Each weight's part of an array of SIZE numbers, as a view."""
+    ends = np.cumsum([rows * columns for rows, columns in SHAPES.values()])
+    return {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), np.split(flat, ends[:-1]))}
+
+
+def first_weights(seed: int = 5) -> np.ndarray:
+    """Weights to start from; with them the counts alone decide."""
+    flat = (np.random.default_rng(seed).standard_normal(SIZE) * 0.1).astype(np.float32)
+    named = _named(flat)
+    named["out"][:] = named["place"][:] = 0
+    return flat
+
+
+class Adam:
+    """Steps of gradient descent, each weight at a pace of its own."""
+
+    def __init__(self):
+        self.first, self.second, self.steps = 0.0, 0.0, 0
+
+    def step(self, weights: np.ndarray, slope: np.ndarray, rate: float) -> np.ndarray:
+        self.steps += 1
+        self.first, self.second = 0.9 * self.first + 0.1 * slope, 0.99 * self.second + 0.01 * slope ** 2
+        pace = np.sqrt(self.second / (1 - 0.99 ** self.steps)) + 1e-6
+        return (weights - rate * self.first / (1 - 0.9 ** self.steps) / pace).astype(np.float32)
+
+
 class AttentionModel:
-    """Weights, training and scoring; one head over the last 17 to 32 ids."""
-
-    def __init__(self, counts: Counts, seed: int = 5):
-        random = np.random.default_rng(seed)
-        draw = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
-        self.counts = counts
-        self.weights = {"query": draw(OWN + 2, WIDTH), "key": draw(OWN + 2, WIDTH), "value": draw(OWN + 2, WIDTH),
-                        "own": draw(OWN + 2, HIDDEN), "mix": draw(WIDTH, HIDDEN), "out": np.zeros((HIDDEN, CLASSES), np.float32),
-                        "place": np.zeros((STRIDE, 2 * STRIDE), np.float32)}
+    """Gradients and scores under given weights; one head over the last 17 to 32 ids."""
+
+    def __init__(self, counts: Counts, weights: np.ndarray):
+        self.counts, self.weights = counts, _named(weights)
         self.mask = np.where(np.arange(2 * STRIDE) <= np.arange(STRIDE)[:, None] + STRIDE, 0, -1e9).astype(np.float32)
 
     def _forward(self, rows: np.ndarray) -> tuple:
@@ -85,50 +113,48 @@ class AttentionModel:
         np.minimum(logits, 60, out=logits)
         return query, key, value, focus, heard, hidden, logits
 
-    def train(self, texts: np.ndarray, epochs: int = 4, batch: int = 256, rate: float = 0.01) -> AttentionModel:
-        """Fit on windows of 2 * STRIDE + 1 ids each by Adam."""
-        random, moments, step = np.random.default_rng(1), {}, 0
-        for _ in range(epochs):
-            for chosen in np.array_split(random.permutation(len(texts)), -(-len(texts) // batch) or 1):
-                if not len(chosen):
-                    continue
-                rows = self.counts.row[texts[chosen, :-1]]
-                target = self.counts.kind[texts[chosen, STRIDE + 1:]]
-                step += 1
-                for name, slope in self._slopes(rows, target).items():
-                    first, second = moments.get(name, (0, 0))
-                    first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
-                    moments[name] = first, second
-                    self.weights[name] -= (rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
-        return self
-
-    def _slopes(self, rows: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the mean log loss."""
+    def slopes(self, texts: list[np.ndarray], block: int = 256) -> np.ndarray:
+        """Gradient of the log loss, summed over every id and end of the texts."""
+        _, _, place, rows, kinds = self._strides(texts)
+        real = np.zeros(kinds.shape, np.float32)
+        real.ravel()[place] = 1
+        flat = np.zeros(SIZE)
+        scored = np.flatnonzero(rows[:, 0] != OWN + 1)
+        for start in range(0, len(scored), block):
+            part = scored[start:start + block]
+            self._add_slopes(_named(flat), np.concatenate((rows[part - 1], rows[part]), axis=1), kinds[part], real[part])
+        return flat
+
+    def _add_slopes(self, total: dict[str, np.ndarray], rows: np.ndarray, target: np.ndarray, real: np.ndarray) -> None:
+        """Add the gradient over the windows' ids that ``real`` marks with 1."""
         w, asked = self.weights, rows[:, STRIDE:]
-        query, key, value, focus, heard, hidden, logits = self._forward(rows)
-        error = np.exp(logits)
-        error /= error.sum(axis=2, keepdims=True)
-        np.put_along_axis(error, target[..., None], np.take_along_axis(error, target[..., None], 2) - 1, 2)
-        error /= target.size
+        query, key, value, focus, heard, hidden, error = self._forward(rows)
+        np.exp(error, out=error)
+        error *= (real / (error @ np.ones((CLASSES, 1), np.float32))[..., 0])[..., None]
+        error.reshape(-1, CLASSES)[np.arange(target.size), target.ravel()] -= real.ravel()
         inner = (error @ w["out"].T) * (hidden > 0)
         to_heard = inner @ w["mix"].T
         to_focus = to_heard @ value.transpose(0, 2, 1)
-        to_focus = focus * (to_focus - (to_focus * focus).sum(axis=2, keepdims=True))
-        slopes = {"out": np.einsum("nth,ntc->hc", hidden, error), "mix": np.einsum("ntw,nth->wh", heard, inner), "place": to_focus.sum(axis=0)}
-        for name, at, slope in (("own", asked, inner), ("query", asked, to_focus @ key),
-                                ("key", rows, to_focus.transpose(0, 2, 1) @ query), ("value", rows, focus.transpose(0, 2, 1) @ to_heard)):
-            slopes[name] = np.zeros_like(w[name])
-            np.add.at(slopes[name], at.ravel(), slope.reshape(-1, slope.shape[-1]))
-        return slopes
-
-    def log10(self, texts: list[np.ndarray], block: int = 256) -> np.ndarray:
-        """log10 probability of each text, given as ids without END.
-
-        Texts are laid out in strides; each stride is scored once, with the
-        stride before it as further context.
+        to_focus -= np.einsum("ntw,ntw->nt", to_heard, heard)[..., None]
+        to_focus *= focus
+        total["out"] += hidden.reshape(-1, HIDDEN).T @ error.reshape(-1, CLASSES)
+        total["mix"] += heard.reshape(-1, WIDTH).T @ inner.reshape(-1, HIDDEN)
+        total["place"] += to_focus.sum(axis=0)
+        for names, at, slope in ((("own", "query"), asked, (inner, to_focus @ key)),
+                                 (("key", "value"), rows, (to_focus.transpose(0, 2, 1) @ query, focus.transpose(0, 2, 1) @ to_heard))):
+            order = np.argsort(at.ravel(), kind="stable")
+            found, first = np.unique(at.ravel()[order], return_index=True)
+            for name, part in zip(names, slope):
+                total[name][found] += np.add.reduceat(part.reshape(len(order), -1)[order], first)
+
+    def _strides(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Lay texts out in strides, one of padding before each text.
+
+        Gives, for each id and end, the id before it, itself and its place in
+        the strides; and for the strides, rows of the ids before and classes.
         """
         sizes = np.array([len(text) + 1 for text in texts])
-        strides = -(-sizes // STRIDE) + 1  # one of padding before each text
+        strides = -(-sizes // STRIDE) + 1
         first = (np.cumsum(strides) - strides) * STRIDE + STRIDE
         place = np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
         after = np.concatenate([np.append(text, END) for text in texts]).astype(np.int64)
@@ -136,7 +162,14 @@ class AttentionModel:
         before[np.cumsum(sizes) - sizes] = END
         rows, kinds = np.full(strides.sum() * STRIDE, OWN + 1, np.int32), np.zeros(strides.sum() * STRIDE, np.int32)
         rows[place], kinds[place] = self.counts.row[before], self.counts.kind[after]
-        rows, kinds = rows.reshape(-1, STRIDE), kinds.reshape(-1, STRIDE)
+        return before, after, place, rows.reshape(-1, STRIDE), kinds.reshape(-1, STRIDE)
+
+    def log10(self, texts: list[np.ndarray], block: int = 256) -> np.ndarray:
+        """log10 probability of each text, given as ids without END.
+
+        Each stride is scored once, with the stride before it as further context.
+        """
+        before, after, place, rows, kinds = self._strides(texts)
         scores = np.zeros(kinds.shape, np.float32)
         scored = np.flatnonzero(rows[:, 0] != OWN + 1)
         for start in range(0, len(scored), block):
@@ -146,4 +179,5 @@ class AttentionModel:
             np.exp(logits, out=logits)
             scores[part] = wanted - np.log((logits @ np.ones((CLASSES, 1), np.float32))[..., 0])
         total = scores.ravel()[place] + self.counts.shares(before, after)
+        sizes = np.array([len(text) + 1 for text in texts])
         return np.add.reduceat(total, np.cumsum(sizes) - sizes) / np.log(10)

@@ -1,8 +1,8 @@
 """Log probabilities of texts under a word model and an attention model.
 
-Counts of words, subword ids and neighbouring ids cover every training text.
-Only the attention weights are fitted on a sample of windows, at most one from
-each training text.
+Counts of words, subword ids and neighbouring ids cover every training text,
+and so do the attention weights: tasks sum the gradient over their texts, and
+only the sums come together to move the weights.
 """
 
 from __future__ import annotations
@@ -11,17 +11,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwise.llm.attention import END, STRIDE, AttentionModel, Counts
+from headwise.llm.attention import END, SIZE, Adam, AttentionModel, Counts, first_weights
 from headwise.llm.shingles import word_hashes
 from headwise.llm.tokens import read_ranks, token_ids
 from headwise.session import materialize
 from headwise.sources.tables import table_path
 
-#: Windows that the attention weights are fitted on.
-SAMPLE_WINDOWS = 20_000
+#: Steps of the fit and the length of the first; each training text counts in one step.
+STEPS, RATE = 64, 0.1
+#: Parts of a gradient that are summed apart.
+PARTS = 16
 #: Most frequent words and pairs of ids that travel to the tasks.  Other words
 #: are counted by a join; other pairs get their share from single ids.
 FREQUENT_WORDS, FREQUENT_PAIRS = 300_000, 500_000
@@ -56,20 +59,45 @@ def _count_pairs(batches: Batches) -> Batches:
             yield pd.DataFrame({"pair": pairs, "n": counts})
 
 
-def _draw_windows(batches: Batches) -> Batches:
-    """One window of each text, at a place that its id decides."""
-    size = 2 * STRIDE + 1
-    for batch in batches:
-        windows = []
-        for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
-            line = np.concatenate((np.full(STRIDE + 1, END), np.frombuffer(ids, "<u2"), np.full(STRIDE, END)))[:len(ids) // 2 + size]
-            start = doc_id * 2654435761 % (len(line) - size + 1)
-            windows.append(line[start:start + size].astype("<u2").tobytes())
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "window": windows})
+def _slopes(counts: Broadcast, weights: np.ndarray) -> Callable:
+    """Sum the gradient over a task's texts; the last number says over how many ids."""
+
+    def run(batches: Batches) -> Batches:
+        model, total = AttentionModel(counts.value, weights), np.zeros(SIZE + 1)
+        for batch in batches:
+            for first in range(0, len(batch), SLICE):
+                texts = [np.frombuffer(ids, "<u2") for ids in batch["ids"][first:first + SLICE]]
+                total[:-1] += model.slopes(texts)
+                total[-1] += sum(map(len, texts)) + len(texts)
+        if total[-1]:
+            parts = [part.astype("<f4").tobytes() for part in np.array_split(total, PARTS)]
+            yield pd.DataFrame({"part": range(PARTS), "slope": parts})
+
+    return run
+
+
+def _add(slopes: pd.DataFrame) -> pd.DataFrame:
+    total = sum(np.frombuffer(slope, "<f4").astype(float) for slope in slopes["slope"])
+    return pd.DataFrame({"part": slopes["part"][:1], "slope": [total.tobytes()]})
+
+
+def fit_weights(training: DataFrame, counts: Broadcast, steps: int = STEPS) -> np.ndarray:
+    """Attention weights fitted on every id of ``training``, which has ``doc_id`` and ``ids``."""
+    weights, adam = first_weights(), Adam()
+    tasks = training.sparkSession.sparkContext.defaultParallelism  # one gradient for each core
+    for step in range(steps):
+        dealt = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step).select("ids").coalesce(tasks)
+        sums = (dealt.mapInPandas(_slopes(counts, weights), "part int, slope binary")
+                .groupBy("part").applyInPandas(_add, "part int, slope binary").toPandas().sort_values("part"))
+        if len(sums):
+            total = np.frombuffer(b"".join(sums["slope"]))
+            weights = adam.step(weights, total[:-1] / total[-1], RATE * (1 - step / steps))
+    return weights
 
 
-def _score(model: AttentionModel) -> Callable:
+def _score(counts: Broadcast, weights: np.ndarray) -> Callable:
     def run(batches: Batches) -> Batches:
+        model = AttentionModel(counts.value, weights)
         for batch in batches:
             for first in range(0, len(batch), SLICE):
                 part = batch.iloc[first:first + SLICE]
@@ -128,11 +156,9 @@ def attention_scores(texts: DataFrame, ranks: bytes) -> DataFrame:
     single = pairs.groupBy(F.expr("pair & 65535").alias("id")).agg(F.sum("n").alias("n")).toPandas()
     frequent = pairs.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toPandas().sort_values("pair")
     seen = np.bincount(single["id"].to_numpy(np.int64), single["n"].to_numpy(float), END + 1)
-    windows = (training.select("doc_id", "ids").mapInPandas(_draw_windows, "doc_id long, window binary")
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_WINDOWS).toPandas()["window"])
-    model = AttentionModel(Counts(seen, frequent["pair"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
-    model.train(np.frombuffer(b"".join(windows), "<u2").astype(np.int64).reshape(-1, 2 * STRIDE + 1))
-    return ids.select("doc_id", "ids").mapInPandas(_score(model), "doc_id long, score double")
+    counts = texts.sparkSession.sparkContext.broadcast(Counts(seen, frequent["pair"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    weights = fit_weights(training, counts)
+    return ids.select("doc_id", "ids").mapInPandas(_score(counts, weights), "doc_id long, score double")
 
 
 def language_scores(docs: DataFrame, training: Column, ranks: bytes) -> DataFrame:

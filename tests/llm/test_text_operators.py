@@ -8,7 +8,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from headwise.llm import exact_dedup, line_dedup, lm_scoring, metric_search, packing, passages, toxicity, url_filter
+from headwise.llm import attention, exact_dedup, line_dedup, lm_scoring, metric_search, packing, passages, toxicity, url_filter
 from headwise.llm.byte_pairs import decode_texts, encode_texts
 from headwise.llm.near_dedup import near_duplicates
 from headwise.llm.tokens import PATTERN, parse_ranks, read_ranks
@@ -156,6 +156,29 @@ def test_language_scores(docs, texts):
         assert (row.n_tokens, row.n_known) == (len(tokens[row.doc_id]), sum(t in count for t in tokens[row.doc_id]))
 
 
+def test_every_training_id_moves_the_weights(spark, monkeypatch):
+    ids = [RANDOM.integers(50, size=size).astype("<u2") for size in (0, 5, 16, 700)]
+    counts = attention.Counts(np.bincount(np.concatenate(ids), minlength=attention.END + 1), np.empty(0, np.int64), np.empty(0, np.int64))
+    start = attention.first_weights() + np.float32(0.01)
+    monkeypatch.setattr(lm_scoring, "first_weights", lambda: start)
+    training = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(ids)], "doc_id long, ids binary").repartition(3)
+    shared = spark.sparkContext.broadcast(counts)
+    found = lm_scoring.fit_weights(training, shared, steps=1)
+    total = sum(attention.AttentionModel(counts, start).slopes([x]) for x in ids)
+    want = attention.Adam().step(start, total / (sum(map(len, ids)) + len(ids)), lm_scoring.RATE)
+    assert np.abs(found - want).max() < 1e-3
+
+
+def test_gradient_matches_differences():
+    texts = [RANDOM.integers(40, size=size) for size in (0, 3, 16, 90)]
+    counts = attention.Counts(np.bincount(np.concatenate(texts), minlength=attention.END + 1), np.empty(0, np.int64), np.empty(0, np.int64))
+    weights = attention.first_weights() + np.float32(0.05)
+    slope = attention.AttentionModel(counts, weights).slopes(texts)
+    way = np.sign(slope).astype(np.float32) * np.float32(1e-3)
+    low, high = (attention.AttentionModel(counts, weights + side * way).log10(texts).sum() * np.log(10) for side in (1, -1))
+    assert abs((high - low) / 2 - (slope * way).sum()) < 0.02 * (slope * way).sum()
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     labels, vectors = spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], "id long, vector array<long>")
