@@ -8,12 +8,14 @@ ids corrects the latter.  Ids are of one alphabet: END starts and ends a text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import InitVar, dataclass, field
 
 import numpy as np
 
 #: The id that stands for the start and the end of a text.
 END = 50256
+#: The id that fills places without an id.
+PAD = END + 1
 #: Ids with weights of their own; all others share one row.
 OWN = 4096
 CLASSES = 96
@@ -21,40 +23,66 @@ CLASSES = 96
 STRIDE, WIDTH, HIDDEN = 16, 16, 32
 
 
+def frequency_classes(ids: np.ndarray) -> np.ndarray:
+    """Each id's class, given how often ids occur; classes are about equally frequent."""
+    order = np.argsort(-ids, kind="stable")
+    share = (ids[order] + 0.1) / (ids + 0.1).sum()
+    kind = np.empty(len(ids), np.int32)
+    kind[order] = np.minimum(CLASSES - 1, (np.cumsum(share) - share) * CLASSES)
+    return kind
+
+
 @dataclass
 class Counts:
-    """What a corpus says about ids and pairs of neighbouring ids."""
+    """What a corpus says about ids and pairs of neighbouring ids.
+
+    ``classes`` and ``followers`` cover all pairs; ``pairs`` may leave out rare
+    ones, which then count as unseen until :meth:`gains` is added.
+    """
 
     ids: np.ndarray  # how often each id occurs
     pairs: np.ndarray  # sorted keys: previous id << 16 | id
     seen: np.ndarray  # how often each of these pairs occurs
+    classes: InitVar[np.ndarray]  # by previous id: how often each class follows
+    followers: InitVar[np.ndarray]  # by previous id: how many ids follow
     row: np.ndarray = field(init=False)
 
-    def __post_init__(self):
+    def __post_init__(self, classes, followers):
         share = self.ids + 0.1
         self.share = share / share.sum()
         order = np.argsort(-self.ids, kind="stable")
-        self.row = np.full(len(self.ids), OWN, np.int32)  # the row that rarer ids share
+        self.row = np.full(PAD + 1, OWN, np.int32)  # the row that rarer ids share
         self.row[order[:OWN]] = np.arange(min(OWN, len(order)))
-        mass = np.cumsum(self.share[order])
-        self.kind = np.empty(len(self.ids), np.int32)
-        self.kind[order] = np.minimum(CLASSES - 1, (mass - self.share[order]) * CLASSES)
-        before, after = self.row[self.pairs >> 16], self.pairs & 0xFFFF
-        own = before < OWN
-        self.pairs, self.seen, before, after = self.pairs[own], self.seen[own].astype(float), before[own], after[own]
-        self.total = np.bincount(before, self.seen, OWN + 2)
-        self.spare = np.bincount(before, minlength=OWN + 2) + 1.0  # weight of the ids' own shares
-        table = np.bincount(before * CLASSES + self.kind[after], self.seen, (OWN + 2) * CLASSES).reshape(-1, CLASSES).astype(float)
-        table += self.spare[:, None] * np.bincount(self.kind, self.share, CLASSES)
-        self.prior = np.log(np.maximum(table / (self.total + self.spare)[:, None], 1e-12)).astype(np.float32)
+        self.row[PAD] = OWN + 1
+        self.kind = frequency_classes(self.ids)
+        self.total = classes.sum(axis=1)
+        self.spare = followers + 1.0  # weight of the ids' own shares
+        table = classes + self.spare[:, None] * np.bincount(self.kind, self.share, CLASSES)
+        table /= (self.total + self.spare)[:, None]
+        self.prior = np.zeros((PAD + 1, CLASSES), np.float32)
+        self.prior[:PAD] = np.log(np.maximum(table, 1e-12))
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key would be among the pairs, and whether it is there."""
+        at = np.minimum(np.searchsorted(self.pairs, keys), max(0, len(self.pairs) - 1))
+        return at, self.pairs[at] == keys if len(self.pairs) else np.zeros(len(keys), bool)
 
     def shares(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Natural logarithm of each id's share of its class after another id."""
-        keys, row = before.astype(np.int64) << 16 | after, self.row[before]
-        at = np.minimum(np.searchsorted(self.pairs, keys), max(0, len(self.pairs) - 1))
-        seen = np.where(self.pairs[at] == keys, self.seen[at], 0) if len(self.pairs) else 0
-        whole = (seen + self.spare[row] * self.share[after]) / (self.total[row] + self.spare[row])
-        return np.log(whole) - self.prior[row, self.kind[after]]
+        at, known = self._find(before << 16 | after)
+        whole = self.spare[before] * self.share[after]
+        whole[known] += self.seen[at[known]]
+        return np.log(whole / (self.total[before] + self.spare[before])) - self.prior[before, self.kind[after]]
+
+    def others(self, text: np.ndarray) -> np.ndarray:
+        """Keys of a text's pairs that are not among ``pairs``."""
+        line = np.concatenate(([END], text, [END])).astype(np.int64)
+        keys = line[:-1] << 16 | line[1:]
+        return keys[~self._find(keys)[1]]
+
+    def gains(self, keys: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """What log10 of a text gains for each of these pairs, once it no longer counts as unseen."""
+        return np.log10(1 + seen / (self.spare[keys >> 16] * self.share[keys & 0xFFFF]))
 
 
 #: The weights, which lie one after the other in one array.
@@ -97,9 +125,10 @@ class AttentionModel:
         self.counts, self.weights = counts, _named(weights)
         self.mask = np.where(np.arange(2 * STRIDE) <= np.arange(STRIDE)[:, None] + STRIDE, 0, -1e9).astype(np.float32)
 
-    def _forward(self, rows: np.ndarray) -> tuple:
-        """``rows``: (windows, 2 * STRIDE) rows of ids; OWN + 1 is padding."""
-        w, asked = self.weights, rows[:, STRIDE:]
+    def _forward(self, ids: np.ndarray) -> tuple:
+        """``ids``: (windows, 2 * STRIDE), each the id before a place."""
+        w, rows = self.weights, self.counts.row[ids]
+        asked = rows[:, STRIDE:]
         query, key, value = w["query"][asked], w["key"][rows], w["value"][rows]
         focus = query @ key.transpose(0, 2, 1)
         focus += w["place"] + self.mask
@@ -109,26 +138,27 @@ class AttentionModel:
         heard = focus @ value
         hidden = np.maximum(w["own"][asked] + heard @ w["mix"], 0)
         logits = hidden @ w["out"]
-        logits += self.counts.prior[asked]
+        logits += self.counts.prior[ids[:, STRIDE:]]
         np.minimum(logits, 60, out=logits)
         return query, key, value, focus, heard, hidden, logits
 
     def slopes(self, texts: list[np.ndarray], block: int = 256) -> np.ndarray:
         """Gradient of the log loss, summed over every id and end of the texts."""
-        _, _, place, rows, kinds = self._strides(texts)
+        _, _, place, ids, kinds = self._strides(texts)
         real = np.zeros(kinds.shape, np.float32)
         real.ravel()[place] = 1
         flat = np.zeros(SIZE)
-        scored = np.flatnonzero(rows[:, 0] != OWN + 1)
+        scored = np.flatnonzero(ids[:, 0] != PAD)
         for start in range(0, len(scored), block):
             part = scored[start:start + block]
-            self._add_slopes(_named(flat), np.concatenate((rows[part - 1], rows[part]), axis=1), kinds[part], real[part])
+            self._add_slopes(_named(flat), np.concatenate((ids[part - 1], ids[part]), axis=1), kinds[part], real[part])
         return flat
 
-    def _add_slopes(self, total: dict[str, np.ndarray], rows: np.ndarray, target: np.ndarray, real: np.ndarray) -> None:
+    def _add_slopes(self, total: dict[str, np.ndarray], ids: np.ndarray, target: np.ndarray, real: np.ndarray) -> None:
         """Add the gradient over the windows' ids that ``real`` marks with 1."""
-        w, asked = self.weights, rows[:, STRIDE:]
-        query, key, value, focus, heard, hidden, error = self._forward(rows)
+        w, rows = self.weights, self.counts.row[ids]
+        asked = rows[:, STRIDE:]
+        query, key, value, focus, heard, hidden, error = self._forward(ids)
         np.exp(error, out=error)
         error *= (real / (error @ np.ones((CLASSES, 1), np.float32))[..., 0])[..., None]
         error.reshape(-1, CLASSES)[np.arange(target.size), target.ravel()] -= real.ravel()
@@ -151,7 +181,7 @@ class AttentionModel:
         """Lay texts out in strides, one of padding before each text.
 
         Gives, for each id and end, the id before it, itself and its place in
-        the strides; and for the strides, rows of the ids before and classes.
+        the strides; and for the strides, the ids before and classes.
         """
         sizes = np.array([len(text) + 1 for text in texts])
         strides = -(-sizes // STRIDE) + 1
@@ -160,21 +190,21 @@ class AttentionModel:
         after = np.concatenate([np.append(text, END) for text in texts]).astype(np.int64)
         before = np.roll(after, 1)
         before[np.cumsum(sizes) - sizes] = END
-        rows, kinds = np.full(strides.sum() * STRIDE, OWN + 1, np.int32), np.zeros(strides.sum() * STRIDE, np.int32)
-        rows[place], kinds[place] = self.counts.row[before], self.counts.kind[after]
-        return before, after, place, rows.reshape(-1, STRIDE), kinds.reshape(-1, STRIDE)
+        ids, kinds = np.full(strides.sum() * STRIDE, PAD, np.int32), np.zeros(strides.sum() * STRIDE, np.int32)
+        ids[place], kinds[place] = before, self.counts.kind[after]
+        return before, after, place, ids.reshape(-1, STRIDE), kinds.reshape(-1, STRIDE)
 
     def log10(self, texts: list[np.ndarray], block: int = 256) -> np.ndarray:
         """log10 probability of each text, given as ids without END.
 
         Each stride is scored once, with the stride before it as further context.
         """
-        before, after, place, rows, kinds = self._strides(texts)
+        before, after, place, ids, kinds = self._strides(texts)
         scores = np.zeros(kinds.shape, np.float32)
-        scored = np.flatnonzero(rows[:, 0] != OWN + 1)
+        scored = np.flatnonzero(ids[:, 0] != PAD)
         for start in range(0, len(scored), block):
             part = scored[start:start + block]
-            logits = self._forward(np.concatenate((rows[part - 1], rows[part]), axis=1))[-1]
+            logits = self._forward(np.concatenate((ids[part - 1], ids[part]), axis=1))[-1]
             wanted = np.take_along_axis(logits, kinds[part][..., None], 2)[..., 0]
             np.exp(logits, out=logits)
             scores[part] = wanted - np.log((logits @ np.ones((CLASSES, 1), np.float32))[..., 0])

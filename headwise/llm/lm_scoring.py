@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwise.llm.attention import END, SIZE, Adam, AttentionModel, Counts, first_weights
+from headwise.llm.attention import CLASSES, END, SIZE, Adam, AttentionModel, Counts, first_weights, frequency_classes
 from headwise.llm.shingles import word_hashes
 from headwise.llm.tokens import read_ranks, token_ids
 from headwise.session import materialize
@@ -25,8 +25,8 @@ from headwise.sources.tables import table_path
 STEPS, RATE = 64, 0.1
 #: Parts of a gradient that are summed apart.
 PARTS = 16
-#: Most frequent words and pairs of ids that travel to the tasks.  Other words
-#: are counted by a join; other pairs get their share from single ids.
+#: Most frequent words and pairs of ids that travel to the tasks; others are
+#: counted by a join.
 FREQUENT_WORDS, FREQUENT_PAIRS = 300_000, 500_000
 #: Texts handled at once inside a task.
 SLICE = 200
@@ -59,6 +59,25 @@ def _count_pairs(batches: Batches) -> Batches:
             yield pd.DataFrame({"pair": pairs, "n": counts})
 
 
+def _follow(kind: np.ndarray) -> Callable:
+    """The previous id and the class of the id after it, for each pair."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            pair = batch["pair"].to_numpy(np.int64)
+            yield pd.DataFrame({"place": (pair >> 16) * CLASSES + kind[pair & 0xFFFF], "n": batch["n"]})
+
+    return run
+
+
+def _gains(counts: Broadcast) -> Callable:
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pd.DataFrame({"pair": batch["pair"], "gain": counts.value.gains(batch["pair"].to_numpy(np.int64), batch["n"].to_numpy(float))})
+
+    return run
+
+
 def _slopes(counts: Broadcast, weights: np.ndarray) -> Callable:
     """Sum the gradient over a task's texts; the last number says over how many ids."""
 
@@ -95,13 +114,17 @@ def fit_weights(training: DataFrame, counts: Broadcast, steps: int = STEPS) -> n
     return weights
 
 
-def _score(counts: Broadcast, weights: np.ndarray) -> Callable:
+def _score(counts: Broadcast, weights: np.ndarray, others: bool) -> Callable:
+    """Score texts by the frequent pairs and, if wanted, list the other pairs."""
+
     def run(batches: Batches) -> Batches:
         model = AttentionModel(counts.value, weights)
         for batch in batches:
             for first in range(0, len(batch), SLICE):
                 part = batch.iloc[first:first + SLICE]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "score": model.log10([np.frombuffer(ids, "<u2") for ids in part["ids"]])})
+                texts = [np.frombuffer(ids, "<u2") for ids in part["ids"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "score": model.log10(texts),
+                                    "others": [counts.value.others(text) if others else [] for text in texts]})
 
     return run
 
@@ -156,9 +179,20 @@ def attention_scores(texts: DataFrame, ranks: bytes) -> DataFrame:
     single = pairs.groupBy(F.expr("pair & 65535").alias("id")).agg(F.sum("n").alias("n")).toPandas()
     frequent = pairs.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toPandas().sort_values("pair")
     seen = np.bincount(single["id"].to_numpy(np.int64), single["n"].to_numpy(float), END + 1)
-    counts = texts.sparkSession.sparkContext.broadcast(Counts(seen, frequent["pair"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
-    weights = fit_weights(training, counts)
-    return ids.select("doc_id", "ids").mapInPandas(_score(counts, weights), "doc_id long, score double")
+    follow = (pairs.mapInPandas(_follow(frequency_classes(seen)), "place long, n long").groupBy("place")
+              .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("ids")).toPandas())
+    classes, followers = (np.bincount(follow["place"].to_numpy(np.int64), follow[name].to_numpy(float), (END + 1) * CLASSES)
+                          .reshape(-1, CLASSES) for name in ("n", "ids"))
+    counts = texts.sparkSession.sparkContext.broadcast(Counts(
+        seen, frequent["pair"].to_numpy(np.int64), frequent["n"].to_numpy(float), classes, followers.sum(axis=1)))
+    weights, others = fit_weights(training, counts), followers.sum() > len(frequent)
+    scored = ids.select("doc_id", "ids").mapInPandas(_score(counts, weights, others), "doc_id long, score double, others array<long>")
+    if not others:
+        return scored.drop("others")
+    scored = materialize(scored, "pair-scores")
+    rare = (scored.select("doc_id", F.explode("others").alias("pair")).join(pairs.mapInPandas(_gains(counts), "pair long, gain double"), "pair")
+            .groupBy("doc_id").agg(F.sum("gain").alias("gain")))
+    return scored.join(rare, "doc_id", "left").select("doc_id", (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def language_scores(docs: DataFrame, training: Column, ranks: bytes) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text operators against brute force on small rows made up for the tests."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from headwise.llm import attention, exact_dedup, line_dedup, lm_scoring, metric_search, packing, passages, toxicity, url_filter
 from headwise.llm.byte_pairs import decode_texts, encode_texts
 from headwise.llm.near_dedup import near_duplicates
-from headwise.llm.tokens import PATTERN, parse_ranks, read_ranks
+from headwise.llm.tokens import PATTERN, parse_ranks, read_ranks, token_ids
 
 RANDOM = np.random.default_rng(4)
 LEXICON = ["ka", "lo", "mira", "tesu", "vond", "éra", "shi", "qual", "ruk", "bent", "osa", "pli"]
@@ -156,9 +157,36 @@ def test_language_scores(docs, texts):
         assert (row.n_tokens, row.n_known) == (len(tokens[row.doc_id]), sum(t in count for t in tokens[row.doc_id]))
 
 
+def _single_counts(texts):
+    ids = np.bincount(np.concatenate(texts), minlength=attention.END + 1)
+    none = np.empty(0, np.int64)
+    return attention.Counts(ids, none, none, np.zeros((len(ids), attention.CLASSES)), np.zeros(len(ids)))
+
+
+def test_rare_pairs_of_ids_count_in_scores(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "FREQUENT_PAIRS", 50)
+    monkeypatch.setattr(lm_scoring, "fit_weights", lambda training, counts: attention.first_weights())  # pair counts alone decide
+    ranks = read_ranks()
+    plain = [token for token in parse_ranks(ranks) if token[:1] == b" " and token[1:].isalpha() and token.islower()][:7000]
+    texts = [b"".join(plain).decode(), b"".join(plain[6000:6500]).decode(), words(30), ""]
+    lines = [[attention.END, *token_ids(text, ranks).tolist(), attention.END] for text in texts]
+    pairs = Counter(pair for line in lines for pair in zip(line, line[1:]))
+    single = Counter(i for line in lines for i in line[1:])
+    total, follow = Counter(), Counter(before for before, _ in pairs)
+    for (before, _), n in pairs.items():
+        total[before] += n
+    size = sum(single.values()) + 0.1 * (attention.END + 1)
+    docs = spark.createDataFrame([(i, True, text.encode()) for i, text in enumerate(texts)], "doc_id long, training boolean, text binary")
+    found = {row.doc_id: row.score for row in lm_scoring.attention_scores(docs, ranks).collect()}
+    assert len(single) > attention.OWN and len(found) == len(texts)
+    for i, line in enumerate(lines):
+        want = sum(np.log10((pairs[b, a] + (follow[b] + 1) * (single[a] + 0.1) / size) / (total[b] + follow[b] + 1)) for b, a in zip(line, line[1:]))
+        assert abs(found[i] - want) < 1e-3 * abs(want)
+
+
 def test_every_training_id_moves_the_weights(spark, monkeypatch):
     ids = [RANDOM.integers(50, size=size).astype("<u2") for size in (0, 5, 16, 700)]
-    counts = attention.Counts(np.bincount(np.concatenate(ids), minlength=attention.END + 1), np.empty(0, np.int64), np.empty(0, np.int64))
+    counts = _single_counts(ids)
     start = attention.first_weights() + np.float32(0.01)
     monkeypatch.setattr(lm_scoring, "first_weights", lambda: start)
     training = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(ids)], "doc_id long, ids binary").repartition(3)
@@ -171,7 +199,7 @@ def test_every_training_id_moves_the_weights(spark, monkeypatch):
 
 def test_gradient_matches_differences():
     texts = [RANDOM.integers(40, size=size) for size in (0, 3, 16, 90)]
-    counts = attention.Counts(np.bincount(np.concatenate(texts), minlength=attention.END + 1), np.empty(0, np.int64), np.empty(0, np.int64))
+    counts = _single_counts(texts)
     weights = attention.first_weights() + np.float32(0.05)
     slope = attention.AttentionModel(counts, weights).slopes(texts)
     way = np.sign(slope).astype(np.float32) * np.float32(1e-3)
