@@ -27,8 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document of largest id for each text, A-Z in lower case."""
-    return docs.join(exact_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The document of largest id for each text, A-Z in lower case, once."""
+    copies = materialize(exact_duplicates(docs).where("NOT kept").select("doc_id", "keep_id").distinct(), "exact-copies")
+    rest = docs.join(copies.where("doc_id != keep_id"), "doc_id", "left_anti").select(*docs.columns)
+    again = copies.where("doc_id = keep_id").select("doc_id")  # stays, but has several rows
+    if again.isEmpty():
+        return rest
+    return rest.join(again, "doc_id", "left_anti").select(*docs.columns).union(
+        rest.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -83,9 +83,10 @@ def exact_duplicates(docs: DataFrame, fields: tuple = FIELDS, piece: int = PIECE
     """``doc_id``, ``keep_id``, ``group_size`` and ``kept`` for every row of ``docs``.
 
     Texts are equal when their bytes are after lower-casing A-Z; null counts
-    as empty.  The largest ``doc_id`` of equal texts stays; rows that repeat
-    one ``doc_id`` count one by one in ``group_size``.  Only ``doc_id``, never
-    null, and ``text`` are read.  An empty table gives an empty one.
+    as empty.  The largest ``doc_id`` of equal texts stays.  Rows may repeat a
+    ``doc_id`` with its text: they count one by one in ``group_size``, and one
+    of them at most is ``kept``.  Only ``doc_id``, never null, and ``text`` are
+    read.  An empty table gives an empty one.
 
     Equal fingerprints only nominate groups.  The texts of each group are then
     compared piece by piece against a running smallest and largest piece, so
@@ -102,12 +103,13 @@ def exact_duplicates(docs: DataFrame, fields: tuple = FIELDS, piece: int = PIECE
              .select("row", "doc_id", "size", F.explode(F.expr(_pieces(piece))).alias("part"))
              .select("row", "doc_id", "size", "part.data", "part.rest").repartition("row", "rest"))
     total = [(F.sum(name) % modulus).alias(name) for name, (modulus, _) in zip(PRINT[1:], fields)]
-    prints = materialize(short.mapInPandas(_hash(fields), columns).select("doc_id", *PRINT).unionByName(
-        parts.mapInPandas(_hash(fields), columns).groupBy("row", "doc_id", "size").agg(*total).drop("row")), "fingerprints")
+    prints = materialize(short.mapInPandas(_hash(fields), columns).unionByName(
+        parts.mapInPandas(_hash(fields), columns).groupBy("row", "doc_id", "size").agg(*total)), "fingerprints")
 
     groups = materialize(prints.groupBy(*PRINT).agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "groups")
-    repeated = prints.join(groups.where("group_size > 1").select(*PRINT), PRINT, "left_semi").distinct()
+        F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+        .select(*PRINT, F.col("keep.doc_id").alias("keep_id"), F.col("keep.row").alias("keep_row"), "group_size"), "groups")
+    repeated = prints.select("doc_id", *PRINT).join(groups.where("group_size > 1").select(*PRINT), PRINT, "left_semi").distinct()
     repeated = broadcast_if_small(materialize(repeated, "copies"), BROADCAST_IDS)
     copies = docs.select("doc_id", lowered("text").cast("binary").alias("data")).join(repeated, "doc_id")
     compared = (copies.select(*PRINT, F.explode(F.expr(_pieces(piece))).alias("part"))
@@ -119,13 +121,16 @@ def exact_duplicates(docs: DataFrame, fields: tuple = FIELDS, piece: int = PIECE
         whole = materialize(told.groupBy(*PRINT, "data").agg(
             F.max("doc_id").alias("own_keep"), F.count(F.lit(1)).alias("own_size")), "whole-texts")
         own = told.join(whole, [*PRINT, "data"]).select("doc_id", *PRINT, "own_keep", "own_size").distinct()
+        own = own.join(prints.join(mixed, PRINT).groupBy("doc_id", *PRINT).agg(F.max("row").alias("own_row")), ["doc_id", *PRINT])
         grouped = grouped.join(own, ["doc_id", *PRINT], "left").withColumns({
-            "keep_id": F.coalesce("own_keep", "keep_id"), "group_size": F.coalesce("own_size", "group_size")})
-    return grouped.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"))
+            "keep_id": F.coalesce("own_keep", "keep_id"), "group_size": F.coalesce("own_size", "group_size"),
+            "keep_row": F.coalesce("own_row", "keep_row")})
+    return grouped.select("doc_id", "keep_id", "group_size", F.expr("doc_id = keep_id AND row = keep_row").alias("kept"))
 
 
 def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact duplicates among a folder's documents, with each text's SHA-256."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     digests = docs.select("doc_id", F.sha2(lowered("text").cast("binary"), 256).alias("text_sha256"))
+    digests = digests.groupBy("doc_id").agg(F.max("text_sha256").alias("text_sha256"))  # rows may repeat
     return exact_duplicates(docs).join(digests, "doc_id")

@@ -9,6 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from headwise.llm import attention, exact_dedup, line_dedup, lm_scoring, metric_search, packing, passages, toxicity, url_filter
 from headwise.llm.byte_pairs import decode_texts, encode_texts
 from headwise.llm.near_dedup import near_duplicates
@@ -59,6 +60,22 @@ def test_colliding_fingerprints_are_told_apart(spark):
     assert {(r.doc_id, r.keep_id, r.group_size) for r in found} == {(1, 3, 2), (2, 2, 1), (3, 3, 2), (4, 4, 1)}
 
 
+@pytest.mark.parametrize("fields", [exact_dedup.FIELDS, ((2, 1), (2, 1))])
+def test_rows_delivered_twice_stay_once(spark, fields):
+    rows = [(1, "ab"), (1, "ab"), (2, "AB"), (2, "AB"), (2, "AB"), (3, "ba"), (3, "ba"), (4, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = exact_dedup.exact_duplicates(docs, fields).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == [(1, 2, 5)] * 2 + [(2, 2, 5)] * 3 + [(3, 3, 2)] * 2 + [(4, 4, 1)]
+    assert sorted(r.doc_id for r in found if r.kept) == [2, 3, 4]
+    assert sorted(map(tuple, corpus_pipeline.drop_exact_copies(spark, docs, "").collect())) == [(2, "AB"), (3, "ba"), (4, "c")]
+
+
+def test_digests_of_rows_delivered_twice(spark, tmp_path):
+    spark.createDataFrame([(1, "ab")] * 3 + [(2, "c")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = exact_dedup.run_exact_duplicates(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found) == [1, 1, 1, 2]
+
+
 def test_near_duplicates(docs, texts):
     sets = {}
     for i, text in texts.items():
