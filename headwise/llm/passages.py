@@ -1,7 +1,7 @@
 """Passages that repeat within or across documents, and their removal.
 
 A passage is a line of a text with enough words.  Near-equal passages meet by
-few short MinHash bands, which find nearly all pairs of the wanted similarity;
+short MinHash bands, which find nearly all pairs of the wanted similarity;
 as unrelated passages share no runs of words, few others meet.  What remains is
 searched for long runs of words copied into other paragraphs.
 """
@@ -17,8 +17,8 @@ from headwise.operators.lookups import broadcast_if_small
 from headwise.session import materialize
 from headwise.sources.tables import table_path
 
-#: 8 bands of 2 minima miss a pair of similarity 0.75 once in 750 times, one of 0.85 once in 27,000.
-BANDS, ROWS = 8, 2
+#: 16 bands of 2 minima miss a pair of similarity 0.75 once in 560,000 times.
+BANDS, ROWS = 16, 2
 #: Fewest words of a passage; shorter lines are headings, notices and lists.
 LEAST_WORDS = 15
 #: Lines of one text that a passage's number can tell apart.

@@ -99,6 +99,15 @@ def test_repeated_passages_leave_the_first_copy(spark):
     assert {r.doc_id: r.text for r in passages.remove_passages(docs, gone).collect()} == {1: f"{one}\nshort", 2: two, 3: None, 4: "short"}
 
 
+def test_passages_just_similar_enough_all_meet(spark):
+    rows = []
+    for i in range(4000):  # 15 of 20 runs of five words in common
+        line = [f"w{i}x{k}" for k in range(24)]
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(line[:19]))]
+    gone = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.first_doc_id, r.doc_id) for r in gone.collect()} == {(2 * i, 2 * i + 1) for i in range(4000)}
+
+
 def test_similar_lines_match_all_pairs(spark):
     base = [words(6) for _ in range(8)]
     lines = sorted({*base, *(t[:k] + c + t[k + d:] for t in base for k in (0, 9, 20) for c in ("", "é", "xy") for d in (0, 1, 2))})
