@@ -33,9 +33,11 @@ def read_event_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DEPARTURES_SCHEMA).parquet(path).select(*DEPARTURE_COLUMNS)
 
 
-def upsert_events(spark: SparkSession, path: str, batch: DataFrame, staging: str) -> None:
+def upsert_events(spark: SparkSession, path: str, batch: DataFrame, staging: str) -> DataFrame:
     """Merge ``batch`` into the event table at ``path``, latest version wins.
 
+    Returns all rows of the days it replaced.
+
     ``staging`` belongs to this batch alone.  If an earlier attempt finished
     it, the attempt may have died while replacing days of the table, so the
     staged days are published again instead of merging with what is left.
@@ -49,3 +51,4 @@ def upsert_events(spark: SparkSession, path: str, batch: DataFrame, staging: str
     staged = spark.read.schema(DEPARTURES_SCHEMA).parquet(staging).select(*DEPARTURE_COLUMNS)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
+    return staged

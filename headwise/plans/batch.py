@@ -11,6 +11,8 @@ task.  Every join is on a selection id, so nothing loops on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,7 @@ from headwise.operators.selections import (
 )
 from headwise.operators.stats import drop_undefined_stats, with_ratio_and_cv
 from headwise.plans.common import Tables
+from headwise.plans.feed import DEFAULT_CUTOFF, delivered_before
 from headwise.plans.report import filtered_stop_stats, with_z
 from headwise.schema import (
     CAP_QUANTILE,
@@ -137,30 +140,57 @@ def _tiers(report: DataFrame) -> DataFrame:
     return attach_cluster_tier(df, [SEL_ID])
 
 
+def requested_selections(requests: DataFrame, line_options: DataFrame
+                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(tuples, selections, quarantine): every distinct valid argument tuple
+    with the sel_id it asks for, the selections themselves, and the
+    request_ids of invalid requests."""
+    resolved = request_selection_columns(requests, line_options)
+    quarantine = resolved.where(~F.col("valid")).select(
+        "request_id", F.lit("month_not_integer").alias("reason")).distinct()
+    selection = F.struct("place_kind", "place_value", F.col("sel_day").alias("day"),
+                         F.col("sel_time_of_day").alias("time_of_day"),
+                         F.col("sel_month").alias("month"))
+    tuples = (resolved.where(F.col("valid"))
+              .select(*REQUEST_ARGUMENTS, selection.alias("selection")).distinct()
+              .withColumn(SEL_ID, F.to_json("selection")))
+    return (tuples.select(*REQUEST_ARGUMENTS, SEL_ID),
+            tuples.select(SEL_ID, "selection.*").distinct(), quarantine)
+
+
 def request_selection_reports(departures: DataFrame, requests: DataFrame,
                               line_options: DataFrame, corridor_stops: DataFrame
                               ) -> tuple[DataFrame, DataFrame]:
     """(reports, quarantine): the report of every distinct valid argument
     tuple, tagged with its raw values, and the request_ids of invalid ones."""
-    resolved = request_selection_columns(requests, line_options)
-    quarantine = resolved.where(~F.col("valid")).select(
-        "request_id", F.lit("month_not_integer").alias("reason")).distinct()
-    tuples = (resolved.where(F.col("valid"))
-              .select(*REQUEST_ARGUMENTS, "place_kind", "place_value",
-                      F.col("sel_day").alias("day_sel"),
-                      F.col("sel_time_of_day").alias("time_of_day_sel"),
-                      F.col("sel_month").alias("month_sel"))
-              .distinct())
-    sels = tuples.select("place_kind", "place_value", F.col("day_sel").alias("day"),
-                         F.col("time_of_day_sel").alias("time_of_day"),
-                         F.col("month_sel").alias("month"))
-    sels = sels.distinct().withColumn(SEL_ID, selection_id())
+    tuples, sels, quarantine = requested_selections(requests, line_options)
     reports = selection_reports(departures, line_options, corridor_stops, sels)
-    tagged = tuples.withColumn(SEL_ID, F.to_json(F.struct(
-        "place_kind", "place_value", F.col("day_sel").alias("day"),
-        F.col("time_of_day_sel").alias("time_of_day"), F.col("month_sel").alias("month"))))
-    out = tagged.select(*REQUEST_ARGUMENTS, SEL_ID).join(reports, SEL_ID)
-    return out.select(*REQUEST_ARGUMENTS, *REPORT_COLUMNS), quarantine
+    return tuples.join(reports, SEL_ID).select(*REQUEST_ARGUMENTS, *REPORT_COLUMNS), quarantine
+
+
+def selection_report_changes(earlier: DataFrame, later: DataFrame, requests: DataFrame,
+                             line_options: DataFrame, corridor_stops: DataFrame) -> DataFrame:
+    """The reports of all requested selections over two states of the
+    departures, stop by stop.
+
+    Tiers are compared, not cluster labels, so renumbered clusters change
+    nothing.  A stop that one state lacks has no mean and no tier there, which
+    counts as a change.  The comparison is made once per selection and then
+    given to every argument tuple that asks for it.
+    """
+    tuples, sels, _ = requested_selections(requests, line_options)
+    sels = materialize(sels, "selections")
+    values = ("avg_wait", "tier")
+    runs = []
+    for state, when in ((earlier, "before"), (later, "after")):
+        report = attach_cluster_tier(selection_reports(state, line_options, corridor_stops, sels), [SEL_ID])
+        runs.append(report.select(SEL_ID, "stop_name", *[F.col(v).alias(f"{v}_{when}") for v in values]))
+    columns = [f"{v}_{when}" for v in values for when in ("before", "after")]
+    # Each run has a selection's stop once, so max only lays the two rows together.
+    both = (runs[0].unionByName(runs[1], allowMissingColumns=True)
+            .groupBy(SEL_ID, "stop_name").agg(*[F.max(c).alias(c) for c in columns])
+            .withColumn("changed", ~F.col("tier_before").eqNullSafe(F.col("tier_after"))))
+    return tuples.join(both, SEL_ID).select(*REQUEST_ARGUMENTS, "stop_name", *columns, "changed")
 
 
 def line_option_reports(departures: DataFrame, line_options: DataFrame,
@@ -261,6 +291,23 @@ def run_request_selection_reports(spark: SparkSession, tables_dir: str,
     return _write(spark, reports, f"{run}/reports")
 
 
+def run_selection_report_changes(spark: SparkSession, tables_dir: str,
+                                 cutoff: dt.datetime | str = DEFAULT_CUTOFF,
+                                 output: str | None = None) -> DataFrame:
+    """What deliveries from ``cutoff`` on changed in the requested reports.
+
+    All rows are written to ``comparison`` under ``output``, those with a
+    changed tier also to ``changed``.
+    """
+    t = Tables(spark, tables_dir)
+    changes = selection_report_changes(t.departures.where(delivered_before(cutoff)), t.departures,
+                                       t.requests, t.line_options, t.corridor_stops)
+    run = output or new_run_dir(spark, "selection_report_changes")
+    changes = _write(spark, changes, f"{run}/comparison")
+    changes.where("changed").write.parquet(f"{run}/changed")
+    return changes
+
+
 def run_line_option_reports(spark: SparkSession, tables_dir: str,
                             output: str | None = None) -> DataFrame:
     """Report and tiers of every line choice, written as one table."""

@@ -11,6 +11,7 @@ from headwise.sources.tables import (
     read_departures,
     read_line_options,
     read_requests,
+    read_scheduled_headways,
     table_path,
 )
 
@@ -38,5 +39,9 @@ class Tables:
     def corridor_stops(self) -> DataFrame:
         return read_corridor_stops(self.spark, table_path(self.folder, "corridor_stops"))
 
+    @property
+    def scheduled_headways(self) -> DataFrame:
+        return read_scheduled_headways(self.spark, table_path(self.folder, "scheduled_headways"))
+
     def path(self, name: str) -> str:
         return table_path(self.folder, name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwise.operators.feed import (
@@ -30,6 +30,11 @@ def _epoch_seconds(ts: dt.datetime | str) -> float:
     return ts.timestamp()
 
 
+def delivered_before(cutoff: dt.datetime | str) -> Column:
+    """Whether a row was delivered before ``cutoff``, UTC unless it names a zone."""
+    return F.col("recorded_at") < F.timestamp_seconds(F.lit(_epoch_seconds(cutoff)))
+
+
 def run_departure_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, malformed and suspicious values per route and month."""
     return departure_quality_report(Tables(spark, tables_dir).departures)
@@ -62,11 +67,10 @@ def run_departures_upsert_merge(spark: SparkSession, tables_dir: str,
     """Build the event table from rows delivered before ``cutoff``, merge the
     rows delivered from ``cutoff`` on and return the table."""
     deps = Tables(spark, tables_dir).departures
-    at = F.timestamp_seconds(F.lit(_epoch_seconds(cutoff)))
     run = new_run_dir(spark, "departures_upsert_merge")
     path = target or f"{run}/target"
-    create_event_table(deps.where(F.col("recorded_at") < at), path)
-    batch = deps.where(F.col("recorded_at") >= at)
+    create_event_table(deps.where(delivered_before(cutoff)), path)
+    batch = deps.where(~delivered_before(cutoff))
     upsert_events(spark, path, batch, f"{run}/staging")
     return read_event_table(spark, path)
 

@@ -20,9 +20,9 @@ from headwise.operators.stats import (
 )
 from headwise.plans.common import Tables
 from headwise.plans.sql_parts import SCAN_CTE, STAT_AGGREGATES
-from headwise.schema import STAT_COLUMNS, UNRELIABLE_LIMIT_SECONDS
+from headwise.schema import ANALYSIS_COLUMNS, STAT_COLUMNS, UNRELIABLE_LIMIT_SECONDS
 from headwise.session import materialize
-from headwise.sources.tables import scan_departures
+from headwise.sources.tables import clean_doubles, scan_departures
 
 
 def band_stop_stats(dep: DataFrame) -> DataFrame:
@@ -47,6 +47,13 @@ def route_stop_stats(dep: DataFrame) -> DataFrame:
         "route_id", "stop_name", *STAT_COLUMNS)
 
 
+def route_direction_stop_stats(dep: DataFrame) -> DataFrame:
+    """Per-stop statistics kept apart by route and direction, whose platforms differ."""
+    keys = ["route_id", "direction_id", "stop_name"]
+    rows = clean_doubles(dep.select(*ANALYSIS_COLUMNS, "direction_id"))
+    return headway_stats(rows, keys).select(*keys, *STAT_COLUMNS)
+
+
 def weekday_hour_profile(dep: DataFrame) -> DataFrame:
     """Per route, weekday and hour of the operating day (hours past 23 kept)."""
     df = (scan_departures(dep).where(F.col("stop_departure_sec").isNotNull())
@@ -182,6 +189,10 @@ def run_route_stop_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_stop_stats(Tables(spark, tables_dir).departures)
 
 
+def run_route_direction_stop_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route_direction_stop_stats(Tables(spark, tables_dir).departures)
+
+
 def run_weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekday_hour_profile(Tables(spark, tables_dir).departures)
 
@@ -233,6 +244,9 @@ SELECT CAST(year(service_date) AS INTEGER) AS year, CAST(month(service_date) AS
 FROM dep GROUP BY 1, 2, 3"""
 ROUTE_STOP_STATS_SQL = f"""WITH {SCAN_CTE}
 SELECT route_id, stop_name, {STAT_AGGREGATES} FROM dep GROUP BY 1, 2"""
+ROUTE_DIRECTION_STOP_STATS_SQL = f"""WITH {SCAN_CTE},
+sided AS (SELECT dep.*, direction_id FROM dep POSITIONAL JOIN (SELECT direction_id FROM departures))
+SELECT route_id, direction_id, stop_name, {STAT_AGGREGATES} FROM sided GROUP BY 1, 2, 3"""
 WEEKDAY_HOUR_PROFILE_SQL = f"""WITH {SCAN_CTE}
 SELECT route_id, dayname(service_date) AS weekday,
        CAST(floor(stop_departure_sec / 3600) AS BIGINT) AS hour,

@@ -55,6 +55,14 @@ CORRIDOR_STOPS_SCHEMA = T.StructType([
     T.StructField("stop_name", T.StringType()),
 ])
 
+# The planned gap between vehicles of a route, by weekday and time-of-day band.
+SCHEDULED_HEADWAYS_SCHEMA = T.StructType([
+    T.StructField("route_id", T.StringType()),
+    T.StructField("weekday", T.StringType()),
+    T.StructField("time_of_day", T.StringType()),
+    T.StructField("scheduled_headway_seconds", T.LongType()),
+])
+
 # Per-stop statistics, in output order.
 STAT_COLUMNS = [
     "lat", "lon", "record_count", "avg_wait", "std_dev", "median_wait",

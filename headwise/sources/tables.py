@@ -17,6 +17,7 @@ from headwise.schema import (
     DEPARTURES_SCHEMA,
     LINE_OPTIONS_SCHEMA,
     REQUESTS_SCHEMA,
+    SCHEDULED_HEADWAYS_SCHEMA,
 )
 from headwise.session import path_status
 
@@ -50,6 +51,11 @@ def read_corridor_stops(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CORRIDOR_STOPS_SCHEMA).parquet(path)
 
 
+def read_scheduled_headways(spark: SparkSession, path: str) -> DataFrame:
+    """The timetable's gaps per route, weekday and band."""
+    return spark.read.schema(SCHEDULED_HEADWAYS_SCHEMA).parquet(path)
+
+
 def clean_doubles(df: DataFrame) -> DataFrame:
     """Turn NaN into NULL in every double column; nothing else changes."""
     return df.select([

@@ -8,8 +8,6 @@ micro-batch, so a micro-batch replayed after a restart changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from headwise.functions.headway import departure_instant, effective_headway
 from headwise.operators.feed import clean_headways
 from headwise.operators.upsert import read_event_table, upsert_events
 from headwise.schema import DEPARTURE_COLUMNS, DEPARTURES_SCHEMA
-from headwise.session import new_run_dir
+from headwise.session import new_run_dir, path_status, remove_own_folder
 from headwise.sources.tables import FILES_PER_TRIGGER, stream_departures, stream_requests, table_path
 
 # Lateness a windowed per-stop mean waits for before its window is final.
@@ -47,15 +45,24 @@ def ingest_departures(spark: SparkSession, source: str, table: str, checkpoint:
 
     Each micro-batch is upserted with latest-wins, so late rows are never
     dropped and an older version arriving later never replaces a newer one.
+    After a reset of the checkpoint the whole feed is merged again, which
+    changes nothing.
     """
     _ensure_event_table(spark, table)
     stream = stream_departures(spark, source, max_files_per_trigger=max_files_per_trigger)
 
-    stream_id = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex  # batches are numbered by checkpoint
+    published = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # Batches are numbered anew when a checkpoint is reset; the id it keeps changes too.
+        stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
         staging = f"{table.rstrip('/')}__staging/{stream_id}/{batch_id}"
+        made_here = path_status(spark, staging) is None
         upsert_events(batch.sparkSession, table, clean_headways(batch), staging)
+        if made_here:
+            published.append(staging)
+        if len(published) > 1:  # only the last batch can be asked for again
+            remove_own_folder(spark, published.pop(0))
 
     writer = (stream.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-VIEWS = ("departures", "dashboard_requests", "line_options", "corridor_stops")
+VIEWS = ("departures", "dashboard_requests", "line_options", "corridor_stops", "scheduled_headways")
 
 
 def data_dir(scale: str) -> str:

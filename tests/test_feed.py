@@ -61,6 +61,20 @@ def test_stream_ingest_survives_restarts(spark):
     assert ok, msg
 
 
+def test_reset_checkpoint_loses_no_rows(spark):
+    deps = read_departures(spark, table_path(data_dir("odd"), "departures"))
+    days = deps.where(F.col("service_date") < "2023-02-01")
+    work = tempfile.mkdtemp(prefix="headwise-reset-")
+    for part in (0, 1):  # the second feed starts again with batch 0, under the same paths
+        rows = days.where(F.pmod(F.xxhash64("trip_id"), F.lit(2)) == part)
+        rows.coalesce(1).write.parquet(f"{work}/feed-{part}")
+        if part:
+            shutil.rmtree(f"{work}/checkpoint")
+        ingest_departures(spark, f"{work}/feed-{part}", f"{work}/current", f"{work}/checkpoint").awaitTermination()
+    ok, msg = same_rows(_rows(read_event_table(spark, f"{work}/current")), _rows(latest_versions(days)))
+    assert ok, msg
+
+
 def test_replayed_batch_restores_a_day_lost_while_publishing(spark):
     deps = latest_versions(read_departures(spark, table_path(data_dir("sf0.001"), "departures")))
     day = deps.agg(F.max("service_date")).first()[0]

@@ -7,7 +7,8 @@ import pytest
 from tests.frames import assert_matches_sql, data_dir
 
 MODULES = ["headwise.plans.dashboard", "headwise.plans.network", "headwise.plans.cube",
-           "headwise.plans.feed", "headwise.plans.usage", "headwise.streaming.jobs"]
+           "headwise.plans.feed", "headwise.plans.usage", "headwise.plans.service",
+           "headwise.streaming.jobs"]
 
 
 def _pairs():
