@@ -172,8 +172,10 @@ class AttentionModel:
         total["place"] += to_focus.sum(axis=0)
         for names, at, slope in ((("own", "query"), asked, (inner, to_focus @ key)),
                                  (("key", "value"), rows, (to_focus.transpose(0, 2, 1) @ query, focus.transpose(0, 2, 1) @ to_heard))):
-            order = np.argsort(at.ravel(), kind="stable")
-            found, first = np.unique(at.ravel()[order], return_index=True)
+            order = np.argsort(at.astype(np.uint16).ravel(), kind="stable")  # short numbers are sorted by radix
+            line = at.ravel()[order]
+            first = np.flatnonzero(np.diff(line, prepend=-1))
+            found = line[first]
             for name, part in zip(names, slope):
                 total[name][found] += np.add.reduceat(part.reshape(len(order), -1)[order], first)
 

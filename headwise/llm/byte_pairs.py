@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 from unicodedata import category
 
 import numpy as np
@@ -23,6 +24,8 @@ from headwise.sources.tables import table_path
 
 #: Characters encoded at once, which bounds a task's memory.
 SLICE = 1 << 23
+#: Bytes of a word from which its merges are kept in a queue, not in a table.
+LONG = 4096
 #: Rank of a pair that merges into nothing.
 NONE = np.int32(1 << 30)
 SPACE, LETTER, NUMBER, OTHER = range(4)
@@ -90,6 +93,11 @@ class RankMap:
         self.pairs, self.merged = np.array(pairs or [(-1, NONE)], np.int64).T
         self.merged = self.merged.astype(np.int32)
 
+    @cached_property
+    def merges(self) -> dict[int, int]:
+        """The same for one pair at a time."""
+        return dict(zip(self.pairs.tolist(), self.merged.tolist()))
+
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Id that each pair merges into, which is its rank; NONE for no merge."""
         keys = np.where((left < 0) | (right < 0), -2, left.astype(np.int64) << 20 | right)
@@ -105,6 +113,12 @@ class RankMap:
         known, todo = np.flatnonzero(whole >= 0), np.flatnonzero(whole < 0)
         todo = todo[np.argsort(lengths[todo], kind="stable")]
         order, counts, ids = [known], [np.ones(len(known), np.int64)], [self.ids[whole[known]]]
+        todo, long = np.split(todo, [np.searchsorted(lengths[todo], LONG)])
+        for word in long.tolist():
+            merged = self._merge_long(data[offsets[word]:offsets[word + 1]])
+            order.append(np.array([word]))
+            counts.append(np.array([len(merged)]))
+            ids.append(merged)
         while len(todo):
             wide = int(lengths[todo[0]] * 5 // 4) + 1  # words of like length share a table
             count = int(np.searchsorted(lengths[todo], wide, "right"))
@@ -118,6 +132,28 @@ class RankMap:
         first[order], count[order] = np.cumsum(counts) - counts, counts
         return ids.astype("<u4"), first, count
 
+    def _merge_long(self, data: np.ndarray) -> np.ndarray:
+        """Merge one long word's bytes; the queue holds each pair by rank and place."""
+        merges, ids = self.merges, self.single[data].tolist()
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        ranks = self.rank(self.single[data[:-1]], self.single[data[1:]])
+        queue = list(zip(ranks[ranks < NONE].tolist(), np.flatnonzero(ranks < NONE).tolist()))
+        heapify(queue)
+        while queue:
+            rank, at = heappop(queue)
+            next_ = after[at]
+            if ids[at] < 0 or next_ == len(ids) or merges.get(ids[at] << 20 | ids[next_]) != rank:
+                continue  # the pair is gone
+            ids[at], ids[next_], after[at] = rank, -1, after[next_]
+            if after[at] < len(ids):
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < len(ids):
+                    found = merges.get(ids[left] << 20 | ids[after[left]])
+                    if found is not None:
+                        heappush(queue, (found, left))
+        return np.array([i for i in ids if i >= 0], np.int64)
+
     def _merge(self, offsets: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> np.ndarray:
         """Merge the words' bytes, one row each, until no row has a ranked pair."""
         columns = np.arange(int(lengths.max()) + 1)

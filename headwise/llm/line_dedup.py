@@ -47,14 +47,19 @@ def _key(size: str, segment: int, start: str, length: str) -> str:
 
 
 def _index_keys(edits: int) -> Column:
+    """Keys of a line's own segments."""
     return F.expr("array(" + ", ".join(_key("size", i, start, length) for i, (start, length) in enumerate(_segments(edits))) + ")")
 
 
 def _probe_keys(edits: int) -> Column:
-    """Keys of the substrings that may equal a segment of a line 0 to ``edits`` shorter.
+    """Keys of the moved substrings that may equal a segment of a line 0 to ``edits`` shorter.
 
     Before segment i there are at most i edits, or the segments before it
-    would have matched; behind it at most ``edits`` - i remain.
+    would have matched; behind it at most ``edits`` - i remain.  Lines of one
+    length that share an unmoved segment meet by their own segments.  Of two
+    such lines either may probe the other, so moves in one direction suffice:
+    where the edges of the moved part prevent a match, a neighbouring segment
+    is intact.
     """
     keys = []
     for shorter in range(edits + 1):
@@ -62,7 +67,8 @@ def _probe_keys(edits: int) -> Column:
         for i, (start, length) in enumerate(_segments(edits)):
             start, length = start.replace("size", size), length.replace("size", size)
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(_key(size, i, f"{start} + {shift}", length))
+                if shorter or shift > 0:
+                    keys.append(_key(size, i, f"{start} + {shift}", length))
     return F.expr("array(" + ", ".join(keys) + ")")
 
 
@@ -108,14 +114,19 @@ def within_edits(left: str, right: str, edits: int) -> Column:
 def similar_lines(lines: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
     """Pairs ``a`` < ``b`` of distinct lines at most ``edits`` edits apart.
 
-    ``lines`` has a unique long ``first`` and a distinct ``text``; lines with
+    ``lines`` has a unique long ``first`` and a distinct ``text``, and may have
+    their ``letters`` already counted; lines with
     fewer than ``least_length`` characters take no part.
     """
-    long = lines.select("first", "text", F.length("text").alias("size"), _letter_counts().alias("letters")).where(
-        F.col("size") >= least_length)
+    if "letters" not in lines.columns:
+        lines = lines.withColumn("letters", _letter_counts())
+    long = lines.select("first", "text", "letters", F.length("text").alias("size")).where(F.col("size") >= least_length)
     index = long.select(F.col("first").alias("a"), F.col("letters").alias("letters_a"), F.explode(_index_keys(edits)).alias("key"))
     probes = long.select(F.col("first").alias("b"), F.col("letters").alias("letters_b"), F.explode(_probe_keys(edits)).alias("key"))
-    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & _counts_allow("letters_a", "letters_b", edits))
+    other = index.withColumnsRenamed({"a": "b", "letters_a": "letters_b"})  # the same shuffle serves both sides
+    near = _counts_allow("letters_a", "letters_b", edits)
+    met = index.join(other, "key").where((F.col("a") < F.col("b")) & near).unionByName(
+        index.join(probes, "key").where((F.col("a") != F.col("b")) & near))
     met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     met = materialize(met.distinct(), "line-pairs")
     pairs = (met.join(lines.select(F.col("first").alias("a"), F.col("text").alias("left")), "a")
@@ -133,7 +144,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAS
     and below 2**39 in size.
     """
     lines = corpus_lines(docs)
-    distinct = materialize(lines.groupBy("text").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies")), "lines")
+    distinct = materialize(lines.groupBy("text").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
+                           .withColumn("letters", _letter_counts()), "lines")
     groups = components(similar_lines(distinct, edits, least_length))
     keys = [F.xxhash64("text").alias("key1"), F.xxhash64(F.lit(1), "text").alias("key2")]
     classed = materialize(distinct.select("first", "copies", *keys).join(groups.withColumnRenamed("node", "first"), "first", "left")

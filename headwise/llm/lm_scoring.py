@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from headwise.llm.attention import CLASSES, END, SIZE, Adam, AttentionModel, Counts, first_weights, frequency_classes
 from headwise.llm.shingles import word_hashes
 from headwise.llm.tokens import read_ranks, token_ids
-from headwise.session import materialize
+from headwise.session import materialize, new_run_dir
 from headwise.sources.tables import table_path
 
 #: Steps of the fit and the length of the first; each training text counts in one step.
@@ -28,6 +28,8 @@ PARTS = 16
 #: Most frequent words and pairs of ids that travel to the tasks; others are
 #: counted by a join.
 FREQUENT_WORDS, FREQUENT_PAIRS = 300_000, 500_000
+#: Ids whose followers are counted together.
+BLOCK = 256
 #: Texts handled at once inside a task.
 SLICE = 200
 
@@ -60,16 +62,41 @@ def _count_pairs(batches: Batches) -> Batches:
 
 
 def _follow(kind: np.ndarray) -> Callable:
-    """The previous id and the class of the id after it, for each pair."""
+    """For a block of previous ids: how often each class follows, and how many ids do."""
 
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            pair = batch["pair"].to_numpy(np.int64)
-            yield pd.DataFrame({"place": (pair >> 16) * CLASSES + kind[pair & 0xFFFF], "n": batch["n"]})
+    def run(pairs: pd.DataFrame) -> pd.DataFrame:
+        pair, n, block = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(float), pairs["block"].iloc[0]
+        before = (pair >> 16) - block * BLOCK
+        classes = np.bincount(before * CLASSES + kind[pair & 0xFFFF], n, BLOCK * CLASSES)
+        return pd.DataFrame({"block": [block], "classes": [classes.astype("<f4").tobytes()],
+                             "followers": [np.bincount(before, minlength=BLOCK).astype("<f4").tobytes()]})
 
     return run
 
 
+def _following(pairs: DataFrame, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both counts by previous id; 20 MB reach the driver, whatever the corpus."""
+    blocks = (pairs.withColumn("block", F.shiftright("pair", 16 + BLOCK.bit_length() - 1)).groupBy("block")
+              .applyInPandas(_follow(kind), "block long, classes binary, followers binary").toPandas())
+    classes = np.zeros((-(-(END + 1) // BLOCK), BLOCK * CLASSES), np.float32)
+    followers = np.zeros((len(classes), BLOCK), np.float32)
+    for block, found, ids in blocks.itertuples(index=False):
+        classes[block], followers[block] = np.frombuffer(found, "<f4"), np.frombuffer(ids, "<f4")
+    return classes.reshape(-1, CLASSES)[:END + 1], followers.ravel()[:END + 1]
+
+
+def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
+    """Rows of the largest ``n``, at most ``most``; rows that count about alike come together or not at all.
+
+    A table of at most some 500 sizes says where to stop, so only the wanted
+    rows leave the tasks.
+    """
+    size = F.floor(F.log2("n") * 8)
+    sizes = counts.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("size")).toPandas()
+    wanted = sizes["size"][sizes["rows"].cumsum() <= most]
+    return counts.where(size >= int(wanted.min()) if len(wanted) else F.lit(False)).toPandas()
+
+
 def _gains(counts: Broadcast) -> Callable:
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -102,11 +129,14 @@ def _add(slopes: pd.DataFrame) -> pd.DataFrame:
 
 def fit_weights(training: DataFrame, counts: Broadcast, steps: int = STEPS) -> np.ndarray:
     """Attention weights fitted on every id of ``training``, which has ``doc_id`` and ``ids``."""
+    spark = training.sparkSession
     weights, adam = first_weights(), Adam()
-    tasks = training.sparkSession.sparkContext.defaultParallelism  # one gradient for each core
+    tasks = spark.sparkContext.defaultParallelism  # one gradient for each core
+    path = new_run_dir(spark, "training-steps")  # each step reads its own share
+    training.select("ids", F.pmod(F.xxhash64("doc_id"), F.lit(steps)).alias("step")).write.partitionBy("step").parquet(path)
+    dealt = spark.read.schema("ids binary, step int").parquet(path)
     for step in range(steps):
-        dealt = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step).select("ids").coalesce(tasks)
-        sums = (dealt.mapInPandas(_slopes(counts, weights), "part int, slope binary")
+        sums = (dealt.where(F.col("step") == step).select("ids").coalesce(tasks).mapInPandas(_slopes(counts, weights), "part int, slope binary")
                 .groupBy("part").applyInPandas(_add, "part int, slope binary").toPandas().sort_values("part"))
         if len(sums):
             total = np.frombuffer(b"".join(sums["slope"]))
@@ -158,7 +188,7 @@ def word_scores(texts: DataFrame) -> DataFrame:
     ends = training.count()
     distinct, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
+    frequent = most_frequent(counts, FREQUENT_WORDS).sort_values("word")
     looked = materialize(texts.select("doc_id", "text").mapInPandas(
         _look_up(frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(float)),
         "doc_id long, n_tokens long, frequent long, weight double, others array<long>"), "word-weights")
@@ -177,14 +207,11 @@ def attention_scores(texts: DataFrame, ranks: bytes) -> DataFrame:
     training = ids.where("training")
     pairs = materialize(training.select("ids").mapInPandas(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
     single = pairs.groupBy(F.expr("pair & 65535").alias("id")).agg(F.sum("n").alias("n")).toPandas()
-    frequent = pairs.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toPandas().sort_values("pair")
+    frequent = most_frequent(pairs, FREQUENT_PAIRS).sort_values("pair")
     seen = np.bincount(single["id"].to_numpy(np.int64), single["n"].to_numpy(float), END + 1)
-    follow = (pairs.mapInPandas(_follow(frequency_classes(seen)), "place long, n long").groupBy("place")
-              .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("ids")).toPandas())
-    classes, followers = (np.bincount(follow["place"].to_numpy(np.int64), follow[name].to_numpy(float), (END + 1) * CLASSES)
-                          .reshape(-1, CLASSES) for name in ("n", "ids"))
+    classes, followers = _following(pairs, frequency_classes(seen))
     counts = texts.sparkSession.sparkContext.broadcast(Counts(
-        seen, frequent["pair"].to_numpy(np.int64), frequent["n"].to_numpy(float), classes, followers.sum(axis=1)))
+        seen, frequent["pair"].to_numpy(np.int64), frequent["n"].to_numpy(float), classes, followers))
     weights, others = fit_weights(training, counts), followers.sum() > len(frequent)
     scored = ids.select("doc_id", "ids").mapInPandas(_score(counts, weights, others), "doc_id long, score double, others array<long>")
     if not others:

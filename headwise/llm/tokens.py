@@ -15,6 +15,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: The same without the look-ahead, which only matters after two white spaces.
 PLAIN = PATTERN.replace(r"|\s+(?!\S)", "")
 _TWO_SPACES = re.compile(r"\s\s")
+#: White space as the patterns see it.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: What the look-ahead takes of a long run: all of it, but for one character before text.
+_LONG_SPACE = re.compile(rf"[{_SPACE}]{{1000,}}(?=[{_SPACE}][^{_SPACE}]|\Z)")
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -45,4 +49,10 @@ def token_ids(text: str | None, ranks: bytes) -> np.ndarray:
     if not text:
         return np.empty(0, np.uint32)
     full, plain = _encodings(ranks)
-    return np.array((full if _TWO_SPACES.search(text) else plain).encode_ordinary(text), np.uint32)
+    if not _TWO_SPACES.search(text):
+        return np.array(plain.encode_ordinary(text), np.uint32)
+    ids, start = [], 0
+    for run in _LONG_SPACE.finditer(text):  # the look-ahead would try each of its characters
+        ids += full.encode_ordinary(text[start:run.start()]) + plain.encode_ordinary(run.group())
+        start = run.end()
+    return np.array(ids + full.encode_ordinary(text[start:]), np.uint32)
