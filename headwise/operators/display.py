@@ -86,18 +86,23 @@ def _fraction(value: str, top: Column) -> Column:
     return F.try_divide(F.col(value), F.lit(EXTENT_MARGIN) * top)
 
 
-def metric_extents(stats: DataFrame, by: list[str] = ()) -> DataFrame:
+def largest_metrics() -> list[Column]:
+    """The maxima that ``metric_extents`` needs, to aggregate or to observe."""
+    return [F.max("avg_wait").alias("avg_wait"), F.max("std_dev").alias("std_dev")]
+
+
+def metric_extents(stats: DataFrame, by: list[str] = (), tops: dict | None = None) -> DataFrame:
     """x_frac, y_frac: avg_wait and std_dev over 1.05 times their maximum.
 
-    Without ``by`` the two maxima are one-row aggregates read back as
-    literals; with ``by`` they are aggregated per group and joined back.
-    NULL when a maximum is 0.
+    Without ``by`` the two maxima are literals: ``tops``, if they were observed
+    while ``stats`` was written, else a one-row aggregate.  With ``by`` they are
+    aggregated per group and joined back.  NULL when a maximum is 0.
     """
     by = list(by)
     if not by:
-        row = stats.agg(F.max("avg_wait").alias("a"), F.max("std_dev").alias("s")).first()
-        top_a = F.lit(row["a"]).cast("double")
-        top_s = F.lit(row["s"]).cast("double")
+        row = tops or stats.agg(*largest_metrics()).first()
+        top_a = F.lit(row["avg_wait"]).cast("double")
+        top_s = F.lit(row["std_dev"]).cast("double")
         return stats.withColumns({"x_frac": _fraction("avg_wait", top_a),
                                   "y_frac": _fraction("std_dev", top_s)})
     tops = stats.groupBy(*by).agg(F.max("avg_wait").alias("_top_a"),

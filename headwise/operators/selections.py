@@ -13,6 +13,9 @@ has been seen, not with the number of selections.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,25 +103,33 @@ def place_memberships(pairs: DataFrame, line_options: DataFrame,
     return out.distinct()
 
 
-def _choice_structs() -> Column:
-    null_s = F.lit(None).cast("string")
-    null_i = F.lit(None).cast("int")
-    structs = []
-    for d in (null_s, F.col("weekday")):
-        for b in (null_s, F.col("band")):
-            for m in (null_i, F.col("month")):
-                structs.append(F.struct(d.alias("day"), b.alias("time_of_day"),
-                                        m.alias("choice_month")))
-    all_choices = F.array(*structs)
-    # Without a band only the four choices with band 'all' keep the cell.
-    band_all = F.array(*[s for i, s in enumerate(structs) if (i // 2) % 2 == 0])
-    return F.when(F.col("band").isNull(), band_all).otherwise(all_choices)
+#: Whether a choice names a day, a band and a month.
+ALL_SHAPES = tuple(product((False, True), repeat=3))
+
+
+def _choice_structs(shapes: Iterable[tuple[bool, bool, bool]]) -> Column:
+    def choice(names_day: bool, names_band: bool, names_month: bool) -> Column:
+        pick = lambda named, name, kind: (F.col(name) if named else F.lit(None).cast(kind))
+        return F.struct(pick(names_day, "weekday", "string").alias("day"),
+                        pick(names_band, "band", "string").alias("time_of_day"),
+                        pick(names_month, "month", "int").alias("choice_month"))
+
+    structs = {shape: choice(*shape) for shape in shapes}
+    # Without a band only the choices with band 'all' keep the cell.
+    kind = "array<struct<day:string,time_of_day:string,choice_month:int>>"
+    band_all = F.array(*[s for shape, s in structs.items() if not shape[1]]).cast(kind)
+    return F.when(F.col("band").isNull(), band_all).otherwise(F.array(*structs.values()).cast(kind))
+
+
+def choice_shapes(wanted: DataFrame) -> list[tuple[bool, bool, bool]]:
+    """The shapes, at most eight, that a table of selections asks for."""
+    return [tuple(row) for row in wanted.select(*[F.col(c).isNotNull().alias(c) for c in CHOICE]).distinct().collect()]
 
 
-def explode_choices(df: DataFrame) -> DataFrame:
-    """Replace weekday/band/month by every (day, time_of_day, month) choice."""
+def explode_choices(df: DataFrame, shapes: Iterable[tuple[bool, bool, bool]] = ALL_SHAPES) -> DataFrame:
+    """Replace weekday/band/month by every (day, time_of_day, month) choice of some shapes."""
     keep = [c for c in df.columns if c not in ("weekday", "band", "month")]
-    return (df.select(*keep, F.inline(_choice_structs()))
+    return (df.select(*keep, F.inline(_choice_structs(shapes)))
             .withColumnRenamed("choice_month", "month"))
 
 
@@ -134,7 +145,10 @@ def selection_stats(cells: DataFrame, memberships: DataFrame, keys: list[str],
     # network, not by the data.  Broadcasting them keeps the large cell side
     # partitioned, so the expansion runs in every task.
     joined = join_null_safe(cells, broadcast_if_small(memberships), ["stop_name", "route_id"])
-    rows = explode_choices(joined)
+    shapes = ALL_SHAPES if wanted is None else choice_shapes(wanted)
+    if not shapes:
+        joined, shapes = joined.where(F.lit(False)), ALL_SHAPES
+    rows = explode_choices(joined, shapes)
     if wanted is not None:
         rows = join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")
     return finish_stats(rows, keys + ["stop_name"], quantiles)

@@ -6,7 +6,7 @@ supplied, which is the page's first load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from headwise.functions.headway import effective_headway, is_offpeak, is_peak
@@ -24,6 +24,7 @@ from headwise.operators.display import (
     classify_reliability,
     flag_focus_stop,
     flag_sparse,
+    largest_metrics,
     metric_extents,
     variability_score,
     wait_summary_minutes,
@@ -263,7 +264,8 @@ def run_export_json_records(spark: SparkSession, tables_dir: str, line=None, sto
 # Cluster steps on stand-in labels, so they can be checked without a fit.
 
 def _stand_in(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stand_in_cluster(run_filtered_stop_stats(spark, tables_dir))
+    # The steps join the stops with their own clusters; written once, the departures are read once.
+    return stand_in_cluster(materialize(run_filtered_stop_stats(spark, tables_dir), "stop-stats"))
 
 
 def run_cluster_avg_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,7 +335,9 @@ def run_metric_extents(spark: SparkSession, tables_dir: str, line=None, stop=Non
                        day=None, time_of_day=None, month=None) -> DataFrame:
     """Scatter position of each stop as fractions of the largest values."""
     stats = run_filtered_stop_stats(spark, tables_dir, line, stop, day, time_of_day, month)
-    return metric_extents(stats).select("stop_name", "avg_wait", "std_dev", "x_frac", "y_frac")
+    tops = Observation()
+    written = materialize(stats.observe(tops, *largest_metrics()), "stop-stats")
+    return metric_extents(written, tops=tops.get).select("stop_name", "avg_wait", "std_dev", "x_frac", "y_frac")
 
 
 # Reference SQL of the jobs above, with their default parameters.

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from headwise.functions.headway import time_band, weekday_name
 from headwise.operators.joins import join_null_safe
 from headwise.operators.lookups import broadcast_if_small
-from headwise.operators.selections import line_places, place_memberships, selection_cells
+from headwise.operators.selections import line_places, place_memberships
 from headwise.operators.stats import (
     drop_undefined_stats,
     finish_stats,
+    headway_cells,
     headway_stats,
     with_headway,
     with_peak_period,
@@ -121,7 +122,7 @@ def corridor_profile(dep: DataFrame, corridor_stops: DataFrame) -> DataFrame:
 
 def _line_cells(dep: DataFrame, line_options: DataFrame, corridor_stops: DataFrame):
     """Headway cells joined to every line choice keeping them (line '' is all)."""
-    cells = materialize(selection_cells(scan_departures(dep)), "line-cells")
+    cells = materialize(headway_cells(scan_departures(dep), ["stop_name", "route_id"]), "line-cells")
     pairs = cells.select("stop_name", "route_id").distinct()
     places = place_memberships(pairs, line_options, corridor_stops,
                                kinds=("all", "route", "corridor", "prefix"))

@@ -1,9 +1,13 @@
 """Physical plans: filters reach the scan, only used columns are read, and
 the statistics stay in the JVM."""
 
+import pytest
+
 from headwise.functions.params import Selection
 from headwise.operators.filters import filter_combined
+from headwise.operators.selections import choice_shapes, explode_choices
 from headwise.operators.stats import stop_wait_stats
+from headwise.plans import dashboard
 from headwise.plans.common import Tables
 from headwise.sources.tables import scan_departures
 from tests.frames import data_dir
@@ -41,3 +45,24 @@ def test_stats_read_only_analysis_columns_without_python(spark):
     read = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "trip_id" not in read and "recorded_at" not in read and "vehicle_label" not in read
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("job", ["attach_cluster_tier", "cluster_avg_wait", "metric_extents"])
+def test_departures_are_scanned_once(spark, monkeypatch, job):
+    plans, write = [], dashboard.materialize
+
+    def noting(df, name):
+        plans.append(_plan(df))
+        return write(df, name)
+
+    monkeypatch.setattr(dashboard, "materialize", noting)
+    plans.append(_plan(getattr(dashboard, f"run_{job}")(spark, data_dir("sf0.001"))))
+    assert sum(plan.count("/departures.parquet]") for plan in plans) == 1
+
+
+def test_only_wanted_choices_are_expanded(spark):
+    cell = spark.createDataFrame([("Monday", "night", 3), ("Monday", None, 3)], "weekday string, band string, month int")
+    wanted = spark.createDataFrame([(None, None, 3), (None, None, 4), (None, "night", None)], "day string, time_of_day string, month int")
+    found = explode_choices(cell, choice_shapes(wanted)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(None, None, 3), (None, "night", None), (None, None, 3)], key=str)
+    assert explode_choices(cell).count() == 8 + 4
