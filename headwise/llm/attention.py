@@ -129,16 +129,16 @@ class AttentionModel:
         """``ids``: (windows, 2 * STRIDE), each the id before a place."""
         w, rows = self.weights, self.counts.row[ids]
         asked = rows[:, STRIDE:]
-        query, key, value = w["query"][asked], w["key"][rows], w["value"][rows]
+        query, key, value = w["query"].take(asked, axis=0), w["key"].take(rows, axis=0), w["value"].take(rows, axis=0)
         focus = query @ key.transpose(0, 2, 1)
         focus += w["place"] + self.mask
         focus += np.where(rows == OWN + 1, np.float32(-1e9), np.float32(0))[:, None, :]
         np.exp(np.minimum(focus, 60, out=focus), out=focus)
         focus /= focus @ np.ones((2 * STRIDE, 1), np.float32)  # a product sums short rows faster
         heard = focus @ value
-        hidden = np.maximum(w["own"][asked] + heard @ w["mix"], 0)
+        hidden = np.maximum(w["own"].take(asked, axis=0) + heard @ w["mix"], 0)
         logits = hidden @ w["out"]
-        logits += self.counts.prior[ids[:, STRIDE:]]
+        logits += self.counts.prior.take(ids[:, STRIDE:], axis=0)
         np.minimum(logits, 60, out=logits)
         return query, key, value, focus, heard, hidden, logits
 
@@ -177,7 +177,7 @@ class AttentionModel:
             first = np.flatnonzero(np.diff(line, prepend=-1))
             found = line[first]
             for name, part in zip(names, slope):
-                total[name][found] += np.add.reduceat(part.reshape(len(order), -1)[order], first)
+                total[name][found] += np.add.reduceat(part.reshape(len(order), -1).take(order, axis=0), first)
 
     def _strides(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Lay texts out in strides, one of padding before each text.
