@@ -62,22 +62,35 @@ def _count_pairs(batches: Batches) -> Batches:
 
 
 def _follow(kind: np.ndarray) -> Callable:
-    """For a block of previous ids: how often each class follows, and how many ids do."""
+    """The previous id and the class of the id after it, for each pair."""
 
-    def run(pairs: pd.DataFrame) -> pd.DataFrame:
-        pair, n, block = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(float), pairs["block"].iloc[0]
-        before = (pair >> 16) - block * BLOCK
-        classes = np.bincount(before * CLASSES + kind[pair & 0xFFFF], n, BLOCK * CLASSES)
-        return pd.DataFrame({"block": [block], "classes": [classes.astype("<f4").tobytes()],
-                             "followers": [np.bincount(before, minlength=BLOCK).astype("<f4").tobytes()]})
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            pair = batch["pair"].to_numpy(np.int64)
+            yield pd.DataFrame({"place": (pair >> 16) * CLASSES + kind[pair & 0xFFFF], "n": batch["n"]})
 
     return run
 
 
+def _pack_block(places: pd.DataFrame) -> pd.DataFrame:
+    """How often each class follows the ids of a block, and how many ids do."""
+    block = places["block"].iloc[0]
+    place = places["place"].to_numpy(np.int64) - block * BLOCK * CLASSES
+    classes = np.bincount(place, places["n"].to_numpy(float), BLOCK * CLASSES)
+    followers = np.bincount(place // CLASSES, places["ids"].to_numpy(float), BLOCK)
+    return pd.DataFrame({"block": [block], "classes": [classes.astype("<f4").tobytes()], "followers": [followers.astype("<f4").tobytes()]})
+
+
 def _following(pairs: DataFrame, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both counts by previous id; 20 MB reach the driver, whatever the corpus."""
-    blocks = (pairs.withColumn("block", F.shiftright("pair", 16 + BLOCK.bit_length() - 1)).groupBy("block")
-              .applyInPandas(_follow(kind), "block long, classes binary, followers binary").toPandas())
+    """Both counts by previous id; 20 MB reach the driver, whatever the corpus.
+
+    Pairs are added up by previous id and class first, so a block of frequent
+    ids is no larger than any other.
+    """
+    places = (pairs.mapInPandas(_follow(kind), "place long, n long").groupBy("place")
+              .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("ids")))
+    blocks = (places.withColumn("block", F.floor(F.col("place") / (BLOCK * CLASSES))).groupBy("block")
+              .applyInPandas(_pack_block, "block long, classes binary, followers binary").toPandas())
     classes = np.zeros((-(-(END + 1) // BLOCK), BLOCK * CLASSES), np.float32)
     followers = np.zeros((len(classes), BLOCK), np.float32)
     for block, found, ids in blocks.itertuples(index=False):
