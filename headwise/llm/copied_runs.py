@@ -16,13 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headwise.llm.crowds import join_crowded
 from headwise.llm.shingles import JOIN, word_hashes
 from headwise.session import materialize
 
 #: Words of a run, a power of two, and runs of which one is chosen: 50 shared words never go unseen.
 RUN, NEAR = 32, 19
-#: Words of one text that a run's place can tell apart.
-WORDS = 1 << 24
 #: Texts whose runs are hashed together.
 SLICE = 500
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -62,7 +61,8 @@ def _choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = batch["doc_id"].to_numpy(np.int64)
         for first in range(0, len(batch), SLICE):
             text, place, hashes = chosen_runs([word_hashes(x) for x in batch["text"][first:first + SLICE]])
-            yield pd.DataFrame({"run": hashes.view(np.int64), "place": ids[first + text] * WORDS + place})
+            again = pd.DataFrame({"text": text, "run": hashes}).duplicated()
+            yield pd.DataFrame({"run": hashes.view(np.int64), "doc_id": ids[first + text], "word": place, "again": again})
 
 
 def copied_runs(docs: DataFrame) -> DataFrame:
@@ -71,15 +71,14 @@ def copied_runs(docs: DataFrame) -> DataFrame:
 
     Runs are equal when their words are, A-Z in lower case; the first by
     document and word stays.  Null texts and those of fewer than RUN words have
-    none.  ``doc_id`` must be unique and below 2**39 in size.
+    none.  Rows that repeat a document keep the same runs each.
     """
-    runs = materialize(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-                       .where(F.octet_length("text") >= 2 * RUN - 1).mapInPandas(_choose, "run long, place long"), "runs")
-    shared = materialize(runs.groupBy("run").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
-                         .where("copies > 1").select("run", "first"), "shared-runs")
-    return runs.join(shared, "run").where("place != first").select(
-        F.shiftright("place", 24).alias("doc_id"), F.pmod("place", F.lit(WORDS)).cast("int").alias("word"),
-        F.shiftright("first", 24).alias("first_doc_id"))
+    runs = materialize(docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= 2 * RUN - 1)
+                       .mapInPandas(_choose, "run long, doc_id long, word int, again boolean"), "runs")
+    shared = materialize(runs.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("copies"))
+                         .where("copies > 1"), "shared-runs")
+    return (join_crowded(runs, shared, ["run"], "copies", runs.count())
+            .where("doc_id != first_doc_id OR again").select("doc_id", "word", "first_doc_id"))
 
 
 def without_runs(text: str, words: list[int], run: int = RUN) -> str:

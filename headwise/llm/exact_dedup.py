@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headwise.llm.crowds import join_crowded
 from headwise.operators.lookups import broadcast_if_small
 from headwise.session import materialize
 from headwise.sources.tables import table_path
@@ -109,13 +110,13 @@ def exact_duplicates(docs: DataFrame, fields: tuple = FIELDS, piece: int = PIECE
     groups = materialize(prints.groupBy(*PRINT).agg(
         F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
         .select(*PRINT, F.col("keep.doc_id").alias("keep_id"), F.col("keep.row").alias("keep_row"), "group_size"), "groups")
-    repeated = prints.select("doc_id", *PRINT).join(groups.where("group_size > 1").select(*PRINT), PRINT, "left_semi").distinct()
+    grouped = join_crowded(prints, groups, PRINT, "group_size", prints.count())
+    repeated = grouped.where("group_size > 1").select("doc_id", *PRINT).distinct()
     repeated = broadcast_if_small(materialize(repeated, "copies"), BROADCAST_IDS)
     copies = docs.select("doc_id", lowered("text").cast("binary").alias("data")).join(repeated, "doc_id")
     compared = (copies.select(*PRINT, F.explode(F.expr(_pieces(piece))).alias("part"))
                 .groupBy(*PRINT, "part.piece").agg(F.min("part.data").alias("low"), F.max("part.data").alias("high")))
     mixed = materialize(compared.where("low != high").select(*PRINT).distinct(), "mixed")
-    grouped = prints.join(groups, PRINT)
     if not mixed.isEmpty():
         told = copies.join(mixed, PRINT)
         whole = materialize(told.groupBy(*PRINT, "data").agg(

@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headwise.llm.crowds import join_crowded
 from headwise.session import materialize
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return (both.join(least, "a").where(F.col("b") > F.col("a"))
+    least = both.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("links"))
+    least = least.select("a", F.least("a", "m").alias("m"), "links")
+    return (join_crowded(both, least, ["a"], "links", 2 * total).where(F.col("b") > F.col("a"))
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("links"))
+    moved = join_crowded(edges, least, ["a"], "links", total).where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
 
 
@@ -33,14 +35,14 @@ def components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``a`` and ``b`` of one orderable type; self-links,
     nulls, repeats and either direction are fine.  Both stars pre-aggregate
-    before they shuffle, links stay a table throughout, and the loop ends
-    when a pair of stars changes nothing.
+    before they shuffle, links of crowded nodes stay where they are, links stay
+    a table throughout, and the loop ends when a pair of stars changes nothing.
     """
     edges = edges.where(F.col("a") != F.col("b"))
     edges = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = _state(edges)
     while before[0]:
-        edges = materialize(_small_star(_large_star(edges)), "links")
+        edges = materialize(_small_star(_large_star(edges, before[0]), before[0]), "links")
         after = _state(edges)
         if after == before:
             break

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwise.llm.graph import components
+from headwise.llm.numbering import real_ids, small_ids
 from headwise.session import materialize
 from headwise.sources.tables import table_path
 
@@ -140,9 +141,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAS
 
     Lines count as one if they are equal after trimming spaces, or if links of
     at most ``edits`` edits join them.  The first by document and line stays.
-    Null, empty and blank lines are never removed.  ``doc_id`` must be unique
-    and below 2**39 in size.
+    Null, empty and blank lines are never removed.  ``doc_id`` must be unique.
     """
+    docs, numbers = small_ids(docs)
     lines = corpus_lines(docs)
     distinct = materialize(lines.groupBy("text").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
                            .withColumn("letters", _letter_counts()), "lines")
@@ -152,8 +153,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_length: int = LEAS
                           .where("copies > 1 OR component IS NOT NULL")
                           .select("key1", "key2", F.coalesce("component", "first").alias("stays")), "line-groups")
     gone = lines.select("place", *keys).join(classed, ["key1", "key2"]).where("place != stays")
-    return gone.select(F.shiftright("place", 24).alias("doc_id"), F.pmod("place", F.lit(LINES)).cast("int").alias("line"),
+    gone = gone.select(F.shiftright("place", 24).alias("doc_id"), F.pmod("place", F.lit(LINES)).cast("int").alias("line"),
                        F.shiftright("stays", 24).alias("first_doc_id"), F.pmod("stays", F.lit(LINES)).cast("int").alias("first_line"))
+    return real_ids(gone, numbers, "doc_id", "first_doc_id")
 
 
 def run_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

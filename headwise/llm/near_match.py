@@ -8,9 +8,9 @@ The steps, each a Spark job over tables:
 3. Texts that share a band key meet in a bucket.  Each is compared with the
    bucket's smallest id; confirmed links merge most of a group of copies in
    time linear in its size.
-4. Buckets that still hold several components are cut into blocks.  Blocks of
-   one bucket are compared by sketches and short hashes, and only pairs that
-   link different components leave the task.
+4. Buckets that still hold several components are cut into blocks.  Strips of
+   a bucket's blocks go to different tasks, where blocks are compared by
+   sketches and short hashes; only pairs that link different components leave.
 5. Those pairs are confirmed on the full sets, and all links give components.
 """
 
@@ -37,6 +37,8 @@ SKETCH = 128
 SLACK = 0.16
 #: Expected texts in one block of a crowded bucket.
 BLOCK = 256
+#: Blocks of a crowded bucket that one task compares with all later ones.
+STRIP = 16
 #: Ids that may be broadcast to filter a scan; more of them are shuffled.
 BROADCAST_IDS = 2_000_000
 
@@ -175,9 +177,11 @@ def near_groups(texts: DataFrame, percent: int = 75, shingle_words: int = 5,
               .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)))
               .groupBy("band", "block").agg(F.collect_list(F.struct("node", "component", "sketch", "short")).alias("texts")))
     blocks = materialize(blocks, "blocks")
-    left = blocks.select("band", F.col("block").alias("i"), F.col("texts").alias("left"))
-    right = blocks.select("band", F.col("block").alias("j"), F.col("texts").alias("right"))
-    likely = (left.join(right, "band").where("i <= j").select("left", "right", F.expr("i = j").alias("same"))
+    strip = F.floor(F.col("block") / STRIP)
+    left = blocks.select("band", strip.alias("strip"), F.col("block").alias("i"), F.col("texts").alias("left"))
+    right = blocks.select("band", F.explode(F.sequence(F.lit(0).cast("long"), strip)).alias("strip"),
+                          F.col("block").alias("j"), F.col("texts").alias("right"))
+    likely = (left.join(right, ["band", "strip"]).where("i <= j").select("left", "right", F.expr("i = j").alias("same"))
               .mapInPandas(_compare(percent), "a long, b long"))
     rest = confirmed(likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     groups = components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))

@@ -8,12 +8,14 @@ searched for long runs of words copied into other paragraphs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwise.llm.copied_runs import copied_runs, cut_runs
 from headwise.llm.near_match import near_groups
-from headwise.operators.lookups import broadcast_if_small
+from headwise.llm.numbering import real_ids, small_ids
 from headwise.session import materialize
 from headwise.sources.tables import table_path
 
@@ -23,6 +25,8 @@ BANDS, ROWS = 16, 2
 LEAST_WORDS = 15
 #: Lines of one text that a passage's number can tell apart.
 LINES = 1 << 24
+#: Bytes of removed places that may be broadcast; more are shuffled.
+BROADCAST_BYTES = 64 << 20
 
 
 def passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -40,14 +44,29 @@ def repeated_passages(docs: DataFrame, percent: int = 75, least_words: int = LEA
     Passages are linked when their distinct runs of five words share
     ``percent`` hundredths of their union.  Of each group of linked passages
     the first by document and line stays.  Null and empty texts have no
-    passages.  ``doc_id`` must be unique and below 2**39 in size.
+    passages.  ``doc_id`` must be unique.
     """
+    docs, numbers = small_ids(docs)
     groups = near_groups(passages(docs, least_words), percent, bands=BANDS, rows=ROWS).where("node != component")
     line = F.lit(LINES)
-    return groups.select(
+    found = groups.select(
         F.shiftright("node", 24).alias("doc_id"), F.pmod("node", line).cast("int").alias("line"),
         F.shiftright("component", 24).alias("first_doc_id"),
         F.pmod("component", line).cast("int").alias("first_line"))
+    return real_ids(found, numbers, "doc_id", "first_doc_id")
+
+
+def _cut(docs: DataFrame, places: DataFrame, kind: str, cut: Callable[[Column, Column], Column]) -> DataFrame:
+    """``docs`` with each text cut at its places, the values of the column ``kind``.
+
+    Each document travels as one struct, so its columns may have any names.
+    """
+    gone = materialize(places.groupBy("doc_id").agg(F.collect_set(kind).alias("gone")), f"gone-{kind}s")
+    size = gone.agg(F.sum(4 * F.size("gone") + 40)).first()[0] or 0
+    joined = docs.select("doc_id", F.struct("*").alias("row")).join(
+        F.broadcast(gone) if size <= BROADCAST_BYTES else gone, "doc_id", "left")
+    text = cut(F.col("row")["text"], F.col("gone"))
+    return joined.select(*(text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def remove_passages(docs: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -55,18 +74,19 @@ def remove_passages(docs: DataFrame, repeated: DataFrame) -> DataFrame:
 
     A text whose every line goes becomes empty; null texts stay null.
     """
-    gone = materialize(repeated.groupBy("doc_id").agg(F.collect_set("line").alias("_gone")), "gone-lines")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    joined = docs.join(broadcast_if_small(gone.withColumnRenamed("doc_id", "_doc"), 200_000), F.col("doc_id") == F.col("_doc"), "left")
-    return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    def cut(text: Column, gone: Column) -> Column:
+        kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(gone, i))
+        return F.when(gone.isNull(), text).otherwise(F.array_join(kept, "\n"))
+
+    return _cut(docs, repeated, "line", cut)
 
 
 def remove_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """``docs`` without the runs of words listed in ``runs``; all rows and columns stay."""
-    gone = materialize(runs.groupBy("doc_id").agg(F.collect_set("word").alias("_gone")), "gone-runs")
-    joined = docs.join(broadcast_if_small(gone.withColumnRenamed("doc_id", "_doc"), 200_000), F.col("doc_id") == F.col("_doc"), "left")
-    cut = F.pandas_udf(cut_runs, "string")(F.when(F.col("_gone").isNotNull(), F.col("text")), F.col("_gone"))
-    return joined.withColumn("text", F.coalesce(cut, "text")).select(*docs.columns)
+    def cut(text: Column, gone: Column) -> Column:
+        return F.coalesce(F.pandas_udf(cut_runs, "string")(F.when(gone.isNotNull(), text), gone), text)
+
+    return _cut(docs, runs, "word", cut)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
