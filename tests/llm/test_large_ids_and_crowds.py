@@ -4,9 +4,8 @@ import random
 
 import pytest
 
-from headwise.llm import copied_runs, line_dedup, near_match, passages
+from headwise.llm import copied_runs, graph, line_dedup, near_match, passages
 from headwise.llm.exact_dedup import exact_duplicates
-from headwise.llm.graph import components
 from headwise.llm.numbering import small_ids
 
 IDS = [-(1 << 63), -(1 << 40), -3, 5, 1 << 39, (1 << 63) - 1]
@@ -68,10 +67,15 @@ def test_crowded_bucket_compares_all_blocks(spark, monkeypatch):
     assert found == {i: i - i % 2 for i in range(120)}
 
 
-def test_crowded_node_and_crowded_text(spark):
+@pytest.mark.parametrize("one_task", [0, graph.ONE_TASK])
+def test_crowded_node(spark, monkeypatch, one_task):
+    monkeypatch.setattr(graph, "ONE_TASK", one_task)
     star = spark.createDataFrame([(5000, i) for i in range(3000)] + [(7000 + i, 7001 + i) for i in range(9)], "a long, b long")
-    found = {r.node: r.component for r in components(star).collect()}
+    found = {r.node: r.component for r in graph.components(star).collect()}
     assert found == {**{i: 0 for i in range(3000)}, 5000: 0, **{7000 + i: 7000 for i in range(10)}}
+
+
+def test_crowded_text(spark):
     docs = spark.createDataFrame([(i, "same" if i % 3 else f"own {i}") for i in range(3000)], "doc_id long, text string")
     rows = exact_duplicates(docs).collect()
     assert len(rows) == 3000
