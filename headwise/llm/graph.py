@@ -8,20 +8,28 @@ from pyspark.sql import functions as F
 from headwise.llm.crowds import join_crowded
 from headwise.session import materialize
 
+#: Links that one task can join at ease, even if all have one node in common.
+ONE_TASK = 2_000_000
+
+
+def _join_least(edges: DataFrame, least: DataFrame, total: int) -> DataFrame:
+    """Links with their node's row of ``least``; large tables keep crowded nodes' links in place."""
+    return join_crowded(edges, least, ["a"], "links", total) if total > ONE_TASK else edges.join(least, "a")
+
 
 def _large_star(edges: DataFrame, total: int) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("links"))
     least = least.select("a", F.least("a", "m").alias("m"), "links")
-    return (join_crowded(both, least, ["a"], "links", 2 * total).where(F.col("b") > F.col("a"))
+    return (_join_least(both, least, 2 * total).where(F.col("b") > F.col("a"))
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame, total: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("links"))
-    moved = join_crowded(edges, least, ["a"], "links", total).where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = _join_least(edges, least, total).where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
 
 
