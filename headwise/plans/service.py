@@ -19,7 +19,7 @@ from headwise.session import new_run_dir
 from headwise.sources.tables import clean_doubles
 
 
-def _master(spark: SparkSession, tables_dir: str, *keys: str) -> DataFrame:
+def cleaned_at_stations(spark: SparkSession, tables_dir: str, *keys: str) -> DataFrame:
     """The cleaned departures, with all rows that share ``keys`` in one task.
 
     The keys must be part of an event's key, so finding the latest versions and
@@ -56,12 +56,12 @@ def run_refresh_stop_stats(spark: SparkSession, tables_dir: str, cutoff: dt.date
 
 def run_measured_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vehicle's gap to the one before it, next to the delivered gap."""
-    return service.measured_headways(_master(spark, tables_dir))
+    return service.measured_headways(cleaned_at_stations(spark, tables_dir))
 
 
 def run_segment_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Travel times between neighbouring stops per route, direction and month."""
-    return service.segment_travel_times(_master(spark, tables_dir, "service_date", "trip_id"))
+    return service.segment_travel_times(cleaned_at_stations(spark, tables_dir, "service_date", "trip_id"))
 
 
 def run_excess_wait_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def run_stop_headway_regularity(spark: SparkSession, tables_dir: str) -> DataFra
 
 # Reference SQL.
 
-_MASTER_CTE = f"""
+MASTER_CTE = f"""
 latest AS ({DEPARTURES_LATEST_VERSIONS_SQL}),
 master AS (
   SELECT trim(regexp_replace(nfc_normalize(stop_name), '\\s+', ' ', 'g')) AS stop_name,
@@ -107,9 +107,9 @@ timed AS (
   FROM dep LEFT JOIN scheduled_headways USING (route_id, weekday, time_of_day)
 )"""
 
-DEPARTURES_MASTER_TABLE_SQL = f"WITH {_MASTER_CTE} SELECT * FROM master"
+DEPARTURES_MASTER_TABLE_SQL = f"WITH {MASTER_CTE} SELECT * FROM master"
 REFRESH_STOP_STATS_SQL = f"""
-WITH {_MASTER_CTE},
+WITH {MASTER_CTE},
 dep AS (
   SELECT *, COALESCE(headway_branch_seconds, headway_trunk_seconds) AS h,
          COALESCE(stop_departure_sec BETWEEN 25200 AND 32400
@@ -119,7 +119,7 @@ dep AS (
 )
 SELECT stop_name, {STAT_AGGREGATES} FROM dep GROUP BY stop_name"""
 MEASURED_HEADWAYS_SQL = f"""
-WITH {_MASTER_CTE},
+WITH {MASTER_CTE},
 gaps AS (
   SELECT service_date, trip_id, stop_sequence, stop_departure_sec - lag(stop_departure_sec) OVER (
            PARTITION BY service_date, stop_name, route_id, direction_id
@@ -130,7 +130,7 @@ SELECT service_date, trip_id, stop_sequence, stop_name, route_id, direction_id,
        headway_branch_seconds, measured_headway_seconds
 FROM master LEFT JOIN gaps USING (service_date, trip_id, stop_sequence)"""
 SEGMENT_TRAVEL_TIMES_SQL = f"""
-WITH {_MASTER_CTE}
+WITH {MASTER_CTE}
 SELECT CAST(year(a.service_date) AS INTEGER) AS year, CAST(month(a.service_date) AS INTEGER) AS month,
        a.route_id, a.direction_id, a.stop_name AS from_stop, b.stop_name AS to_stop, count(*) AS runs,
        avg(b.stop_departure_sec - a.stop_departure_sec) AS avg_seconds,

@@ -7,7 +7,7 @@ import pytest
 from tests.frames import assert_matches_sql, data_dir
 
 MODULES = ["headwise.plans.dashboard", "headwise.plans.network", "headwise.plans.cube",
-           "headwise.plans.feed", "headwise.plans.usage", "headwise.plans.service",
+           "headwise.plans.feed", "headwise.plans.usage", "headwise.plans.service", "headwise.plans.journeys",
            "headwise.streaming.jobs"]
 
 
