@@ -5,8 +5,9 @@ or a corridor) plus an optional weekday, time band and month.  Every
 departure belongs to several places at once.  The departures are first
 aggregated into cells (stop, route, weekday, band, month, headway value and
 peak flags), each cell is joined to the places it belongs to and expanded
-into the up to eight (day, band, month) choices that keep it, and the
-statistics are then finished per selection and stop.  The work grows with
+into the up to eight (day, band, month) choices that keep it, equal headway
+values of a choice are counted together, and the statistics are then finished
+per selection and stop.  The work grows with
 the number of cells, which stops growing once every distinct headway value
 has been seen, not with the number of selections.
 """
@@ -28,7 +29,9 @@ from headwise.functions.params import (
 )
 from headwise.operators.joins import join_null_safe
 from headwise.operators.lookups import broadcast_if_small
-from headwise.operators.stats import finish_stats, headway_cells
+from headwise.operators.stats import cell_sums, counted_quantiles, headway_cells, sum_measures
+from headwise.schema import BANDS, STAT_COLUMNS, WEEKDAYS
+from headwise.session import materialize
 
 CELL_KEYS = ["stop_name", "route_id", "weekday", "band", "month"]
 PLACE = ["place_kind", "place_value"]
@@ -133,25 +136,86 @@ def explode_choices(df: DataFrame, shapes: Iterable[tuple[bool, bool, bool]] = A
             .withColumnRenamed("choice_month", "month"))
 
 
+def route_pools(memberships: DataFrame, place: list[str]) -> DataFrame:
+    """The sets of routes that places pool at a stop.
+
+    One row per stop and set, numbered by ``pool``, with its ``routes`` and
+    ``places``.  Places that keep the same routes of a stop, such as the whole
+    network, a corridor and the stop itself, share their statistics there.
+    """
+    kept = memberships.groupBy("stop_name", *place).agg(
+        F.sort_array(F.collect_set(F.struct("route_id"))).alias("routes"))
+    return (kept.groupBy("stop_name", "routes").agg(F.collect_list(F.struct(*place)).alias("places"))
+            .withColumn("pool", F.monotonically_increasing_id()))
+
+
+def _choice_parts(day: str, band: str, month: str) -> list[Column]:
+    """Whole numbers for a day, band and month, 0 for NULL, whose sum names the choice."""
+    def position(names: list[str], column: str) -> Column:
+        return F.coalesce(F.array_position(F.array(*[F.lit(n) for n in names]), F.col(column)), F.lit(0))
+
+    return [position(list(WEEKDAYS), day) * 13 * (len(BANDS) + 1), position(list(BANDS), band) * 13,
+            F.coalesce(F.col(month), F.lit(0)).cast("long")]
+
+
+def _pool_choice(number: Column) -> Column:
+    return F.col("pool") * (13 * (len(BANDS) + 1) * (len(WEEKDAYS) + 1)) + number
+
+
+def _choice_quantiles(cells: DataFrame, pools: DataFrame, shapes: Iterable[tuple[bool, bool, bool]]) -> DataFrame:
+    """Median and 90th percentile per pool and choice, keyed by one number, ``pool_choice``.
+
+    All cells of a stop and value meet in one partition and are counted there for
+    every choice, so a value is sorted once per choice, however many cells hold it.
+    """
+    # A fixed number of partitions: rows multiply here, so small ones must not be merged.
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = (cells.where(F.col("h").isNotNull())
+              .select("stop_name", "route_id", "band", "h", "n",
+                      *[p.alias(f"_part{i}") for i, p in enumerate(_choice_parts("weekday", "band", "month"))])
+              .repartition(parts, "stop_name", "h"))
+
+    def numbers(shapes: list[tuple[bool, bool, bool]]) -> Column:
+        return F.array(*[_pool_choice(sum((F.col(f"_part{i}") for i in range(3) if shape[i]), F.lit(0).cast("long")))
+                         for shape in shapes]).cast("array<bigint>")
+
+    # Without a band only the choices with band 'all' keep the cell.
+    choices = F.when(F.col("band").isNull(), numbers([s for s in shapes if not s[1]])).otherwise(numbers(list(shapes)))
+    counted = (join_null_safe(values, pools, ["stop_name", "route_id"])
+               .select("stop_name", "h", "n", F.explode(choices).alias("pool_choice"))
+               .groupBy("stop_name", "h", "pool_choice").agg(F.sum("n").alias("n")))
+    return counted_quantiles(counted, ["pool_choice"], {"median_wait": 0.5, "p90_wait": 0.9})
+
+
 def selection_stats(cells: DataFrame, memberships: DataFrame, keys: list[str],
                     wanted: DataFrame | None = None, quantiles: bool = True) -> DataFrame:
     """Statistics per selection key and stop from cells and memberships.
 
     ``memberships`` maps (stop_name, route_id) to the selection's place
     columns; ``keys`` are the output selection columns.  When ``wanted``
-    lists selections (by ``keys``), cells are expanded only for those.
+    lists selections (by ``keys``), only those are returned.  Only the quantiles
+    need single headway values; all else is added up from one row per stop,
+    route, weekday, band and month.
     """
-    # Memberships hold one row per (stop, route, place): bounded by the
-    # network, not by the data.  Broadcasting them keeps the large cell side
-    # partitioned, so the expansion runs in every task.
-    joined = join_null_safe(cells, broadcast_if_small(memberships), ["stop_name", "route_id"])
+    place = [k for k in keys if k not in CHOICE]
+    # Pools are bounded by the network, not by the data.  Broadcasting them keeps
+    # the large cell side partitioned, so the expansion runs in every task.
+    shared = materialize(route_pools(memberships, place), "route-pools")
+    pools = broadcast_if_small(shared.select("stop_name", "pool", F.inline("routes")))
     shapes = ALL_SHAPES if wanted is None else choice_shapes(wanted)
     if not shapes:
-        joined, shapes = joined.where(F.lit(False)), ALL_SHAPES
-    rows = explode_choices(joined, shapes)
+        cells, shapes = cells.where(F.lit(False)), ALL_SHAPES
+    rows = explode_choices(join_null_safe(cell_sums(cells, CELL_KEYS), pools, ["stop_name", "route_id"]), shapes)
+    stats = rows.groupBy("pool", *CHOICE).agg(*sum_measures())
+    if quantiles:
+        stats = stats.withColumn("pool_choice", _pool_choice(sum(_choice_parts(*CHOICE), F.lit(0).cast("long"))))
+        stats = stats.join(_choice_quantiles(cells, pools, shapes), "pool_choice", "left")
+    else:
+        stats = stats.withColumns({c: F.lit(None).cast("double") for c in ("median_wait", "p90_wait")})
+    stats = stats.join(broadcast_if_small(shared.select("stop_name", "pool", F.inline("places"))), "pool")
     if wanted is not None:
-        rows = join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")
-    return finish_stats(rows, keys + ["stop_name"], quantiles)
+        stats = join_null_safe(stats, wanted.select(*keys).distinct(), keys, "left_semi")
+    return stats.select(*keys, "stop_name", *STAT_COLUMNS, "headways")
 
 
 def request_selection_columns(requests: DataFrame, line_options: DataFrame) -> DataFrame:

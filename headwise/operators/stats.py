@@ -11,7 +11,7 @@ its final group holds one entry per distinct headway value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwise.functions.headway import effective_headway, is_offpeak, is_peak
@@ -82,6 +82,64 @@ def cell_measures(quantiles: bool = True) -> list[Column]:
     return out
 
 
+def cell_sums(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Headway cells added up per key: one row with all that ``sum_measures`` needs."""
+    h, n = F.col("h"), F.col("n")
+    timed = F.when(h.isNotNull(), n)
+    periods = {"pk": F.col("is_peak"), "op": F.col("is_offpeak")}
+    return cells.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("n", "lat_s", "lat_n", "lon_s", "lon_n")],
+        F.sum(timed).alias("hn"), F.sum(n * h).alias("hs"), F.sum(n * h * h).alias("hss"),
+        *[F.sum(F.when(flag, timed)).alias(f"{p}_n") for p, flag in periods.items()],
+        *[F.sum(F.when(flag, n * h)).alias(f"{p}_s") for p, flag in periods.items()],
+        F.min(h).alias("h_min"), F.max(h).alias("h_max"))
+
+
+def sum_measures() -> list[Column]:
+    """Aggregate expressions over rows of ``cell_sums``: every statistic but the
+    quantiles, defined as in ``cell_measures``."""
+    hn, hs, hss = F.sum("hn"), F.sum("hs"), F.sum("hss")
+    return [
+        F.try_divide(F.sum("lat_s"), F.sum("lat_n")).alias("lat"),
+        F.try_divide(F.sum("lon_s"), F.sum("lon_n")).alias("lon"),
+        F.sum("n").alias("record_count"),
+        F.try_divide(hs, hn).alias("avg_wait"),
+        F.when(hn >= 2, F.when(F.min("h_min") == F.max("h_max"), 0.0).otherwise(
+            F.sqrt(F.greatest(F.lit(0.0), (hss - hs * hs / hn) / (hn - 1))))).alias("std_dev"),
+        F.try_divide(F.sum("pk_s"), F.sum("pk_n")).alias("peak_wait"),
+        F.try_divide(F.sum("op_s"), F.sum("op_n")).alias("offpeak_wait"),
+        F.coalesce(hn, F.lit(0)).alias("headways"),
+    ]
+
+
+def counted_quantiles(counted: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles per key, one column for each name in ``quantiles``.
+
+    ``counted`` holds each value ``h`` of a key in one row, with its count ``n``.
+    Quantiles interpolate as in ``percentile``, but are read off sorted running
+    counts, which spill to disk, instead of a map of all values per key.
+    """
+    ordered = Window.partitionBy(*keys).orderBy("h")
+    rows = counted.select(
+        *keys, "h", (F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("_from"),
+        F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("_to"),
+        F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_all"))
+
+    def value_at(index: Column) -> Column:
+        return F.max(F.when((F.col("_from") <= index) & (index < F.col("_to")), F.col("h")))
+
+    found = []
+    for name, q in quantiles.items():
+        position = (F.col("_all") - 1) * F.lit(q)
+        found += [value_at(F.floor(position)).alias(f"_low_{name}"), value_at(F.ceil(position)).alias(f"_high_{name}"),
+                  F.max(position - F.floor(position)).alias(f"_part_{name}")]
+    ends = rows.groupBy(*keys).agg(*found)
+    return ends.select(*keys, *[
+        F.when(F.col(f"_low_{c}") == F.col(f"_high_{c}"), F.col(f"_low_{c}")).otherwise(
+            (1 - F.col(f"_part_{c}")) * F.col(f"_low_{c}") + F.col(f"_part_{c}") * F.col(f"_high_{c}")).alias(c)
+        for c in quantiles])
+
+
 def finish_stats(cells: DataFrame, keys: list[str], quantiles: bool = True) -> DataFrame:
     """Second aggregation level: the statistics columns per key, plus
     ``headways``, the number of rows with an effective headway."""

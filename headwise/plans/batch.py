@@ -103,7 +103,8 @@ def cluster_selections(stats: DataFrame, max_clusters: int = MAX_CLUSTERS) -> Da
               .withColumns({f"z_{f}": _feature_z(f) for f in FEATURES})
               .withColumn("_k", F.least(F.lit(max_clusters), F.col("_complete")).cast("int"))
               .select(SEL_ID, *FILTERED_STATS_COLUMNS, *zcols, "_k"))
-    labeled = grouped_kmeans(points, [SEL_ID], zcols, k_col="_k")
+    # Cluster means and tiers read the labels again; the fits run once.
+    labeled = materialize(grouped_kmeans(points, [SEL_ID], zcols, k_col="_k"), "selection-clusters")
     clustered = with_cluster_avg_wait(labeled.select(SEL_ID, *FILTERED_STATS_COLUMNS, "cluster"),
                                       [SEL_ID])
     return small.unionByName(clustered.select(SEL_ID, *REPORT_COLUMNS))

@@ -2,12 +2,13 @@
 the statistics stay in the JVM."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from headwise.functions.params import Selection
 from headwise.operators.filters import filter_combined
-from headwise.operators.selections import choice_shapes, explode_choices
-from headwise.operators.stats import stop_wait_stats
-from headwise.plans import dashboard
+from headwise.operators.selections import choice_shapes, explode_choices, route_pools
+from headwise.operators.stats import counted_quantiles, stop_wait_stats
+from headwise.plans import batch, cube, dashboard
 from headwise.plans.common import Tables
 from headwise.sources.tables import scan_departures
 from tests.frames import data_dir
@@ -66,3 +67,29 @@ def test_only_wanted_choices_are_expanded(spark):
     found = explode_choices(cell, choice_shapes(wanted)).collect()
     assert sorted(map(tuple, found), key=str) == sorted([(None, None, 3), (None, "night", None), (None, None, 3)], key=str)
     assert explode_choices(cell).count() == 8 + 4
+
+
+def test_places_with_the_same_routes_share_a_pool(spark):
+    members = spark.createDataFrame([("A", "r1", None), ("A", "r2", None), ("A", "r2", "corridor"), ("A", "r1", "corridor"), ("A", "r1", "r1")],
+                                    "stop_name string, route_id string, line string")
+    pools = {tuple(sorted(r.route_id for r in row.routes)): {p.line for p in row.places} for row in route_pools(members, ["line"]).collect()}
+    assert pools == {("r1", "r2"): {None, "corridor"}, ("r1",): {"r1"}}
+
+
+def test_counted_quantiles_equal_percentile(spark):
+    rows = spark.createDataFrame([("a", -5.0, 1), ("a", 0.0, 3), ("a", 7.5, 2), ("b", 4.0, 9), ("c", 1.0, 1), ("c", 2.0, 1)], "k string, h double, n long")
+    want = rows.groupBy("k").agg(*[F.percentile("h", q, "n").alias(c) for c, q in (("m", 0.5), ("p", 0.9))])
+    got = counted_quantiles(rows, ["k"], {"m": 0.5, "p": 0.9})
+    assert [tuple(r) for r in got.orderBy("k").collect()] == [pytest.approx(tuple(r)) for r in want.orderBy("k").collect()]
+
+
+def test_cube_keeps_no_map_of_all_values(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    assert "percentile" not in _plan(cube.filter_cube(t.departures, t.line_options, t.corridor_stops))
+
+
+def test_selections_are_clustered_once(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    wanted = spark.createDataFrame([("x", "all", None, None, None, None)], "sel_id string, place_kind string, place_value string, "
+                                   "day string, time_of_day string, month int")
+    assert "InPandas" not in _plan(batch.selection_reports(t.departures, t.line_options, t.corridor_stops, wanted))
