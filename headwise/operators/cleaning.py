@@ -12,6 +12,9 @@ from headwise.operators.lookups import broadcast_if_small
 from headwise.schema import DEPARTURE_COLUMNS
 from headwise.session import materialize
 
+HEADWAYS = ["headway_branch_seconds", "headway_trunk_seconds"]
+POSITION = ["stop_lat", "stop_lon"]
+
 
 def respelled_names(dep: DataFrame) -> DataFrame:
     """``stop_name`` and ``canonical`` of every name not in its canonical form.
@@ -23,22 +26,24 @@ def respelled_names(dep: DataFrame) -> DataFrame:
     return spelled.where(~F.col("canonical").eqNullSafe(F.col("stop_name")))
 
 
-def clean_departures(dep: DataFrame) -> DataFrame:
+def clean_departures(dep: DataFrame, columns: list[str] = DEPARTURE_COLUMNS) -> DataFrame:
     """The latest version of every event, cleaned row by row.
 
     Names get their canonical form, negative headways become NULL, and so do
     positions at exactly 0, 0.  Everything else stays: zero headways, long gaps,
     late rows and missing times.  Cleaning the result again changes nothing, nor
-    does the order or repetition of deliveries.
+    does the order or repetition of deliveries.  Only ``columns``, among them
+    ``stop_name`` and the event's key, are read and returned.
     """
     respelled = broadcast_if_small(materialize(respelled_names(dep), "respelled-names"))
     nowhere = F.coalesce((F.col("stop_lat") == 0) & (F.col("stop_lon") == 0), F.lit(False))
-    known = (latest_versions(dep).join(respelled.withColumn("respelled", F.lit(True)), "stop_name", "left")
+    needed = list(dict.fromkeys([*columns, *(POSITION if set(POSITION) & set(columns) else [])]))
+    known = (latest_versions(dep, needed).join(respelled.withColumn("respelled", F.lit(True)), "stop_name", "left")
              .withColumn("stop_name", F.when(F.col("respelled"), F.col("canonical")).otherwise(F.col("stop_name"))))
     return known.withColumns({
-        **{c: F.when(F.col(c) >= 0, F.col(c)) for c in ("headway_branch_seconds", "headway_trunk_seconds")},
-        **{c: F.when(~nowhere, F.col(c)) for c in ("stop_lat", "stop_lon")},
-    }).select(*DEPARTURE_COLUMNS)
+        **{c: F.when(F.col(c) >= 0, F.col(c)) for c in HEADWAYS if c in needed},
+        **{c: F.when(~nowhere, F.col(c)) for c in POSITION if c in needed},
+    }).select(*columns)
 
 
 def at_station(cleaned: DataFrame) -> DataFrame:

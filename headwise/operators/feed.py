@@ -115,19 +115,21 @@ def stop_name_variants(dep: DataFrame) -> DataFrame:
 def clean_headways(df: DataFrame) -> DataFrame:
     """NaN headways become NULL; nothing else changes."""
     return df.withColumns({c: null_nan(F.col(c)) for c in
-                           ("headway_branch_seconds", "headway_trunk_seconds")})
+                           ("headway_branch_seconds", "headway_trunk_seconds") if c in df.columns})
 
 
-def latest_versions(dep: DataFrame) -> DataFrame:
+def latest_versions(dep: DataFrame, columns: list[str] = DEPARTURE_COLUMNS) -> DataFrame:
     """One row per event (service_date, trip_id, stop_sequence): the version
     with the greatest recorded_at, NaN headways as NULL.
 
     Versions sharing an event and recorded_at are identical copies, so the
     result does not depend on row order, and applying it again changes
-    nothing.
+    nothing.  Only ``columns`` are read and returned.  Rows are dealt by trip
+    before they are grouped: they are sorted once, in small partitions, and later
+    steps over whole trips need no further shuffle.
     """
-    latest = dep.groupBy(*EVENT_KEY).agg(
-        F.max_by(F.struct(*[c for c in DEPARTURE_COLUMNS if c not in EVENT_KEY]),
-                 "recorded_at").alias("_v"))
+    values = [c for c in columns if c not in EVENT_KEY]
+    dealt = dep.select(*dict.fromkeys([*EVENT_KEY, "recorded_at", *values])).repartition(*EVENT_KEY[:2])
+    latest = dealt.groupBy(*EVENT_KEY).agg(F.max_by(F.struct(*values), "recorded_at").alias("_v"))
     return clean_headways(latest.select(
-        *[F.col(c) if c in EVENT_KEY else F.col(f"_v.{c}").alias(c) for c in DEPARTURE_COLUMNS]))
+        *[F.col(c) if c in EVENT_KEY else F.col(f"_v.{c}").alias(c) for c in columns]))

@@ -19,14 +19,9 @@ from headwise.session import new_run_dir
 from headwise.sources.tables import clean_doubles
 
 
-def cleaned_at_stations(spark: SparkSession, tables_dir: str, *keys: str) -> DataFrame:
-    """The cleaned departures, with all rows that share ``keys`` in one task.
-
-    The keys must be part of an event's key, so finding the latest versions and
-    a window over the keys take one shuffle together.
-    """
-    dep = Tables(spark, tables_dir).departures
-    return at_station(clean_departures(dep.repartition(*keys) if keys else dep))
+def cleaned_at_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned departures, with all rows of a trip in one task."""
+    return at_station(clean_departures(Tables(spark, tables_dir).departures))
 
 
 def run_departures_master_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -61,7 +56,7 @@ def run_measured_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_segment_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Travel times between neighbouring stops per route, direction and month."""
-    return service.segment_travel_times(cleaned_at_stations(spark, tables_dir, "service_date", "trip_id"))
+    return service.segment_travel_times(cleaned_at_stations(spark, tables_dir))
 
 
 def run_excess_wait_time(spark: SparkSession, tables_dir: str) -> DataFrame:
