@@ -19,9 +19,10 @@ def departure_quality_report(dep: DataFrame) -> DataFrame:
     """Counts of missing, malformed and suspicious values per route and month.
 
     Exact repeats are found by grouping on all columns first; each distinct
-    row carries its copy count into the per-route totals.
+    row carries its copy count into the per-route totals.  Rows are dealt by trip
+    before that, so no task holds the distinct rows of a whole file in memory.
     """
-    distinct = dep.groupBy(*DEPARTURE_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    distinct = dep.repartition("service_date", "trip_id").groupBy(*DEPARTURE_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
     h = effective_headway()
     c = F.col("_c")
 
