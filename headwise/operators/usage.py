@@ -15,6 +15,7 @@ from headwise.functions.params import (
     normalized_col,
     supplied_col,
 )
+from headwise.operators.joins import join_null_safe
 from headwise.schema import REQUEST_ARGUMENTS
 
 # Relative standard deviation of the HyperLogLog++ session estimate; a 5%
@@ -75,6 +76,7 @@ def session_activity(requests: DataFrame) -> DataFrame:
 def approx_daily_sessions(requests: DataFrame, rsd: float = SESSIONS_RSD) -> DataFrame:
     """Per UTC day: exact distinct requests, approximate distinct sessions."""
     df = requests.withColumn("request_date", utc_date("requested_at"))
-    return df.groupBy("request_date").agg(
-        F.count_distinct("request_id").alias("requests"),
-        F.approx_count_distinct("session_id", rsd).alias("sessions_approx"))
+    # Counted apart: together, Spark would keep a session sketch for every request.
+    counts = df.select("request_date", "request_id").distinct().groupBy("request_date").agg(F.count("request_id").alias("requests"))
+    sessions = df.groupBy("request_date").agg(F.approx_count_distinct("session_id", rsd).alias("sessions_approx"))
+    return join_null_safe(counts, sessions, ["request_date"])
