@@ -8,16 +8,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from headwise.operators import disruptions, forecast, transfers, trips
-from headwise.operators.cleaning import clean_departures
+from headwise.operators.cleaning import at_station, clean_departures
 from headwise.plans.common import Tables
 from headwise.plans.service import MASTER_CTE, cleaned_at_stations
 
 DEFAULT_SPLIT = dt.date(2024, 10, 1)
+# What trips and changes between them need of each departure.
+TRIP_COLUMNS = ["service_date", "trip_id", "stop_sequence", "route_id", "direction_id", "stop_name", "stop_departure_sec"]
 
 
 def run_completed_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stops of every trip, with lost stops, names and times filled in."""
-    return trips.completed_departures(clean_departures(Tables(spark, tables_dir).departures))
+    return trips.completed_departures(clean_departures(Tables(spark, tables_dir).departures, TRIP_COLUMNS))
 
 
 def run_service_disruptions(spark: SparkSession, tables_dir: str, factor: float = 2.0) -> DataFrame:
@@ -28,7 +30,7 @@ def run_service_disruptions(spark: SparkSession, tables_dir: str, factor: float
 
 def run_transfer_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Waits and missed connections between routes at every shared station."""
-    return transfers.transfer_waits(cleaned_at_stations(spark, tables_dir))
+    return transfers.transfer_waits(at_station(clean_departures(Tables(spark, tables_dir).departures, TRIP_COLUMNS)))
 
 
 def run_journey_time_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
