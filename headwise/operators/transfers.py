@@ -24,8 +24,12 @@ def transfer_waits(master: DataFrame) -> DataFrame:
     Vehicles and passengers of a line are sorted together, so no vehicle is paired
     with all later ones.
     """
-    vehicles = (master.where(F.col("stop_departure_sec").isNotNull())
-                .groupBy(*STATION_DAY, *LINE, F.col("stop_departure_sec").alias("sec")).agg(F.count(F.lit(1)).alias("n")))
+    # Dealt by station and day once: grouping, join and window all stay within those.
+    # A fixed number of partitions: rows multiply in the join, so small ones must not be merged.
+    parts = int(master.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    timed = (master.where(F.col("stop_departure_sec").isNotNull())
+             .select(*STATION_DAY, *LINE, F.col("stop_departure_sec").alias("sec")).repartition(parts, *STATION_DAY))
+    vehicles = timed.groupBy(*timed.columns).agg(F.count(F.lit(1)).alias("n"))
     to_line = vehicles.withColumnsRenamed({"route_id": "to_route", "direction_id": "to_direction"})
     lines = to_line.select(*STATION_DAY, "to_route", "to_direction").distinct()
     passengers = (vehicles.withColumnsRenamed({"route_id": "from_route", "direction_id": "from_direction"})

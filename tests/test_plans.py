@@ -8,7 +8,7 @@ from headwise.functions.params import Selection
 from headwise.operators.filters import filter_combined
 from headwise.operators.selections import choice_shapes, explode_choices, route_pools
 from headwise.operators.stats import counted_quantiles, stop_wait_stats
-from headwise.plans import batch, cube, dashboard
+from headwise.plans import batch, cube, dashboard, feed, journeys, usage
 from headwise.plans.common import Tables
 from headwise.sources.tables import scan_departures
 from tests.frames import data_dir
@@ -78,7 +78,7 @@ def test_places_with_the_same_routes_share_a_pool(spark):
 
 def test_counted_quantiles_equal_percentile(spark):
     rows = spark.createDataFrame([("a", -5.0, 1), ("a", 0.0, 3), ("a", 7.5, 2), ("b", 4.0, 9), ("c", 1.0, 1), ("c", 2.0, 1)], "k string, h double, n long")
-    want = rows.groupBy("k").agg(*[F.percentile("h", q, "n").alias(c) for c, q in (("m", 0.5), ("p", 0.9))])
+    want = rows.groupBy("k").agg(*[F.percentile("h", q, F.col("n")).alias(c) for c, q in (("m", 0.5), ("p", 0.9))])
     got = counted_quantiles(rows, ["k"], {"m": 0.5, "p": 0.9})
     assert [tuple(r) for r in got.orderBy("k").collect()] == [pytest.approx(tuple(r)) for r in want.orderBy("k").collect()]
 
@@ -93,3 +93,20 @@ def test_selections_are_clustered_once(spark):
     wanted = spark.createDataFrame([("x", "all", None, None, None, None)], "sel_id string, place_kind string, place_value string, "
                                    "day string, time_of_day string, month int")
     assert "InPandas" not in _plan(batch.selection_reports(t.departures, t.line_options, t.corridor_stops, wanted))
+
+
+def test_sessions_are_not_sketched_per_request(spark):
+    plan = _plan(usage.run_approx_daily_sessions(spark, data_dir("sf0.001")))
+    assert not [line for line in plan.splitlines() if "request_id" in line and "approx_count_distinct" in line]
+
+
+@pytest.mark.parametrize("job", ["run_departures_latest_versions", "run_departure_quality_report"])
+def test_feed_rows_are_dealt_before_they_are_grouped(spark, job):
+    steps = _plan(getattr(feed, job)(spark, data_dir("sf0.001"))).splitlines()
+    assert "Aggregate" not in steps[-1] and not any("Aggregate" in s for s in steps[max(i for i, s in enumerate(steps) if "Exchange" in s):])
+
+
+@pytest.mark.parametrize("job", ["run_completed_departures", "run_transfer_waits"])
+def test_trip_jobs_shuffle_only_what_they_use(spark, job):
+    plan = _plan(getattr(journeys, job)(spark, data_dir("sf0.001")))
+    assert "vehicle_label" not in plan and "headway_branch_seconds" not in plan
