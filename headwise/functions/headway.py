@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headwise.schema import EVENING, MIDDAY, MORNING, PEAK_AM, PEAK_PM
+from headwise.schema import EVENING, MIDDAY, MORNING, PEAK_AM, PEAK_PM, WEEKDAYS
 
 SECOND = "stop_departure_sec"
 
@@ -76,7 +76,7 @@ def is_offpeak(second: str = SECOND) -> Column:
 
 def weekday_name(date: str = "service_date") -> Column:
     """Full English weekday name of the operating day, such as Monday."""
-    return F.date_format(F.col(date), "EEEE")
+    return F.element_at(F.array(*[F.lit(name) for name in WEEKDAYS]), F.weekday(F.col(date)) + 1)
 
 
 def departure_epoch_seconds(date: str = "service_date",

@@ -2,14 +2,13 @@
 
 A selection is a place (the whole network, a stop, a route, a route prefix
 or a corridor) plus an optional weekday, time band and month.  Every
-departure belongs to several places at once.  The departures are first
-aggregated into cells (stop, route, weekday, band, month, headway value and
-peak flags), each cell is joined to the places it belongs to and expanded
-into the up to eight (day, band, month) choices that keep it, equal headway
-values of a choice are counted together, and the statistics are then finished
-per selection and stop.  The work grows with
-the number of cells, which stops growing once every distinct headway value
-has been seen, not with the number of selections.
+departure belongs to several places at once.  The departures are first added
+up into cells (stop, route, weekday, band, month); each cell is joined to the
+places it belongs to and expanded into the up to eight (day, band, month) choices
+that keep it, and the statistics are then finished per selection and stop.
+Quantiles need single headways, but only those near them: counts per range of
+headways, expanded in the same way, tell which.  So what is shuffled is bounded by
+the network and its selections, not by the number of departures.
 """
 
 from __future__ import annotations
@@ -29,7 +28,15 @@ from headwise.functions.params import (
 )
 from headwise.operators.joins import join_null_safe
 from headwise.operators.lookups import broadcast_if_small
-from headwise.operators.stats import cell_sums, counted_quantiles, headway_cells, sum_measures
+from headwise.operators.stats import (
+    headway_sums,
+    quantile_ranges,
+    ranged_quantiles,
+    sum_measures,
+    value_range,
+    with_headway,
+    with_peak_period,
+)
 from headwise.schema import BANDS, STAT_COLUMNS, WEEKDAYS
 from headwise.session import materialize
 
@@ -37,20 +44,26 @@ CELL_KEYS = ["stop_name", "route_id", "weekday", "band", "month"]
 PLACE = ["place_kind", "place_value"]
 CHOICE = ["day", "time_of_day", "month"]
 SELECTION = PLACE + CHOICE
+QUANTILES = {"median_wait": 0.5, "p90_wait": 0.9}
+# Ranges holding quantiles that are broadcast to every task, in rows of four numbers.
+RANGE_ROW_LIMIT = 1_000_000
 
 
-def selection_cells(dep: DataFrame) -> DataFrame:
-    """Headway cells keyed by stop, route, weekday, band and month.
+def selection_departures(dep: DataFrame) -> DataFrame:
+    """Departures with their cell's keys, effective headway and peak flags.
 
     ``dep`` holds the analysis columns; rows with a NULL departure second
     have band NULL and belong to no band.
     """
-    keyed = dep.select(
+    return with_peak_period(with_headway(dep)).select(
         "stop_name", "route_id", weekday_name().alias("weekday"),
         time_band().alias("band"), F.month("service_date").alias("month"),
-        "stop_departure_sec", "stop_lat", "stop_lon",
-        "headway_branch_seconds", "headway_trunk_seconds")
-    return headway_cells(keyed, CELL_KEYS)
+        "stop_lat", "stop_lon", "h", "is_peak", "is_offpeak")
+
+
+def selection_cells(dep: DataFrame) -> DataFrame:
+    """``selection_departures`` added up by stop, route, weekday, band and month."""
+    return headway_sums(dep, CELL_KEYS)
 
 
 def line_places(line_options: DataFrame) -> DataFrame:
@@ -162,56 +175,58 @@ def _pool_choice(number: Column) -> Column:
     return F.col("pool") * (13 * (len(BANDS) + 1) * (len(WEEKDAYS) + 1)) + number
 
 
-def _choice_quantiles(cells: DataFrame, pools: DataFrame, shapes: Iterable[tuple[bool, bool, bool]]) -> DataFrame:
+def _choice_quantiles(dep: DataFrame, pools: DataFrame, shapes: Iterable[tuple[bool, bool, bool]]) -> DataFrame:
     """Median and 90th percentile per pool and choice, keyed by one number, ``pool_choice``.
 
-    All cells of a stop and value meet in one partition and are counted there for
-    every choice, so a value is sorted once per choice, however many cells hold it.
+    Departures are counted per range of headways first.  Then only headways in the
+    ranges that hold a quantile of their choice are counted one by one.
     """
-    # A fixed number of partitions: rows multiply here, so small ones must not be merged.
-    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = (cells.where(F.col("h").isNotNull())
-              .select("stop_name", "route_id", "band", "h", "n",
-                      *[p.alias(f"_part{i}") for i, p in enumerate(_choice_parts("weekday", "band", "month"))])
-              .repartition(parts, "stop_name", "h"))
+    shapes = list(shapes)
+    timed = dep.where(F.col("h").isNotNull()).withColumn("range", value_range(F.col("h")))
+    parts = [p.alias(f"_part{i}") for i, p in enumerate(_choice_parts("weekday", "band", "month"))]
 
     def numbers(shapes: list[tuple[bool, bool, bool]]) -> Column:
         return F.array(*[_pool_choice(sum((F.col(f"_part{i}") for i in range(3) if shape[i]), F.lit(0).cast("long")))
                          for shape in shapes]).cast("array<bigint>")
 
-    # Without a band only the choices with band 'all' keep the cell.
-    choices = F.when(F.col("band").isNull(), numbers([s for s in shapes if not s[1]])).otherwise(numbers(list(shapes)))
-    counted = (join_null_safe(values, pools, ["stop_name", "route_id"])
-               .select("stop_name", "h", "n", F.explode(choices).alias("pool_choice"))
-               .groupBy("stop_name", "h", "pool_choice").agg(F.sum("n").alias("n")))
-    return counted_quantiles(counted, ["pool_choice"], {"median_wait": 0.5, "p90_wait": 0.9})
+    # Without a band only the choices with band 'all' keep the departure.
+    choices = F.when(F.col("band").isNull(), numbers([s for s in shapes if not s[1]])).otherwise(numbers(shapes))
+
+    def expanded(rows: DataFrame, values: list[str]) -> DataFrame:
+        pooled = join_null_safe(rows.select("stop_name", "route_id", "band", *values, *parts), pools, ["stop_name", "route_id"])
+        return pooled.select(*values, F.explode(choices).alias("pool_choice"))
+
+    ranges = timed.groupBy(*CELL_KEYS, "range").agg(F.count(F.lit(1)).alias("n"))
+    counted = expanded(ranges, ["range", "n"]).groupBy("pool_choice", "range").agg(F.sum("n").alias("n"))
+    near = materialize(quantile_ranges(counted, ["pool_choice"], QUANTILES), "quantile-ranges")
+    values = (expanded(timed, ["range", "h"]).join(broadcast_if_small(near, RANGE_ROW_LIMIT), ["pool_choice", "range"])
+              .groupBy("pool_choice", "below", "total", "h").agg(F.count(F.lit(1)).alias("n")))
+    return ranged_quantiles(values, ["pool_choice"], QUANTILES)
 
 
-def selection_stats(cells: DataFrame, memberships: DataFrame, keys: list[str],
+def selection_stats(dep: DataFrame, cells: DataFrame, memberships: DataFrame, keys: list[str],
                     wanted: DataFrame | None = None, quantiles: bool = True) -> DataFrame:
-    """Statistics per selection key and stop from cells and memberships.
+    """Statistics per selection key and stop from departures, their cells and memberships.
 
-    ``memberships`` maps (stop_name, route_id) to the selection's place
-    columns; ``keys`` are the output selection columns.  When ``wanted``
-    lists selections (by ``keys``), only those are returned.  Only the quantiles
-    need single headway values; all else is added up from one row per stop,
-    route, weekday, band and month.
+    ``dep`` is read for the quantiles only.  ``memberships`` maps (stop_name,
+    route_id) to the selection's place columns; ``keys`` are the output selection
+    columns.  When ``wanted`` lists selections (by ``keys``), only those are returned.
     """
     place = [k for k in keys if k not in CHOICE]
     # Pools are bounded by the network, not by the data.  Broadcasting them keeps
-    # the large cell side partitioned, so the expansion runs in every task.
+    # the large side partitioned, so the expansion runs in every task.
     shared = materialize(route_pools(memberships, place), "route-pools")
     pools = broadcast_if_small(shared.select("stop_name", "pool", F.inline("routes")))
     shapes = ALL_SHAPES if wanted is None else choice_shapes(wanted)
     if not shapes:
-        cells, shapes = cells.where(F.lit(False)), ALL_SHAPES
-    rows = explode_choices(join_null_safe(cell_sums(cells, CELL_KEYS), pools, ["stop_name", "route_id"]), shapes)
+        dep, cells, shapes = dep.where(F.lit(False)), cells.where(F.lit(False)), ALL_SHAPES
+    rows = explode_choices(join_null_safe(cells, pools, ["stop_name", "route_id"]), shapes)
     stats = rows.groupBy("pool", *CHOICE).agg(*sum_measures())
     if quantiles:
         stats = stats.withColumn("pool_choice", _pool_choice(sum(_choice_parts(*CHOICE), F.lit(0).cast("long"))))
-        stats = stats.join(_choice_quantiles(cells, pools, shapes), "pool_choice", "left")
+        stats = stats.join(_choice_quantiles(dep, pools, shapes), "pool_choice", "left")
     else:
-        stats = stats.withColumns({c: F.lit(None).cast("double") for c in ("median_wait", "p90_wait")})
+        stats = stats.withColumns({c: F.lit(None).cast("double") for c in QUANTILES})
     stats = stats.join(broadcast_if_small(shared.select("stop_name", "pool", F.inline("places"))), "pool")
     if wanted is not None:
         stats = join_null_safe(stats, wanted.select(*keys).distinct(), keys, "left_semi")

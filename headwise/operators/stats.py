@@ -82,21 +82,25 @@ def cell_measures(quantiles: bool = True) -> list[Column]:
     return out
 
 
-def cell_sums(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Headway cells added up per key: one row with all that ``sum_measures`` needs."""
-    h, n = F.col("h"), F.col("n")
-    timed = F.when(h.isNotNull(), n)
+def headway_sums(dep: DataFrame, keys: list[str]) -> DataFrame:
+    """Departures added up per key: one row with all that ``sum_measures`` needs.
+
+    ``dep`` holds h, is_peak and is_offpeak.  Sums are small beside the departures,
+    so only few rows are shuffled.
+    """
+    h = F.col("h")
     periods = {"pk": F.col("is_peak"), "op": F.col("is_offpeak")}
-    return cells.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in ("n", "lat_s", "lat_n", "lon_s", "lon_n")],
-        F.sum(timed).alias("hn"), F.sum(n * h).alias("hs"), F.sum(n * h * h).alias("hss"),
-        *[F.sum(F.when(flag, timed)).alias(f"{p}_n") for p, flag in periods.items()],
-        *[F.sum(F.when(flag, n * h)).alias(f"{p}_s") for p, flag in periods.items()],
+    return dep.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[f(f"stop_{c}").alias(f"{c}_{s}") for c in ("lat", "lon") for f, s in ((F.sum, "s"), (F.count, "n"))],
+        F.count(h).alias("hn"), F.sum(h).alias("hs"), F.sum(h * h).alias("hss"),
+        *[F.count(F.when(flag, h)).alias(f"{p}_n") for p, flag in periods.items()],
+        *[F.sum(F.when(flag, h)).alias(f"{p}_s") for p, flag in periods.items()],
         F.min(h).alias("h_min"), F.max(h).alias("h_max"))
 
 
 def sum_measures() -> list[Column]:
-    """Aggregate expressions over rows of ``cell_sums``: every statistic but the
+    """Aggregate expressions over rows of ``headway_sums``: every statistic but the
     quantiles, defined as in ``cell_measures``."""
     hn, hs, hss = F.sum("hn"), F.sum("hs"), F.sum("hss")
     return [
@@ -112,26 +116,30 @@ def sum_measures() -> list[Column]:
     ]
 
 
-def counted_quantiles(counted: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
-    """Exact quantiles per key, one column for each name in ``quantiles``.
-
-    ``counted`` holds each value ``h`` of a key in one row, with its count ``n``.
-    Quantiles interpolate as in ``percentile``, but are read off sorted running
-    counts, which spill to disk, instead of a map of all values per key.
-    """
-    ordered = Window.partitionBy(*keys).orderBy("h")
-    rows = counted.select(
-        *keys, "h", (F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("_from"),
-        F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("_to"),
+def _with_ranks(counted: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Add the ranks that each row's ``n`` values take, ``_from`` up to before ``_to``, and ``_all``, the key's count."""
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    running = F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    return counted.select(
+        *keys, value, (running - F.col("n")).alias("_from"), running.alias("_to"),
         F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_all"))
 
-    def value_at(index: Column) -> Column:
-        return F.max(F.when((F.col("_from") <= index) & (index < F.col("_to")), F.col("h")))
 
+def _position(q: float) -> Column:
+    return (F.col("_all") - 1) * F.lit(q)
+
+
+def _holds(index: Column) -> Column:
+    return (F.col("_from") <= index) & (index < F.col("_to"))
+
+
+def _read_quantiles(rows: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """Interpolated quantiles from values with their ranks."""
     found = []
     for name, q in quantiles.items():
-        position = (F.col("_all") - 1) * F.lit(q)
-        found += [value_at(F.floor(position)).alias(f"_low_{name}"), value_at(F.ceil(position)).alias(f"_high_{name}"),
+        position = _position(q)
+        found += [F.max(F.when(_holds(F.floor(position)), F.col("h"))).alias(f"_low_{name}"),
+                  F.max(F.when(_holds(F.ceil(position)), F.col("h"))).alias(f"_high_{name}"),
                   F.max(position - F.floor(position)).alias(f"_part_{name}")]
     ends = rows.groupBy(*keys).agg(*found)
     return ends.select(*keys, *[
@@ -140,6 +148,41 @@ def counted_quantiles(counted: DataFrame, keys: list[str], quantiles: dict[str,
         for c in quantiles])
 
 
+def counted_quantiles(counted: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles per key, one column for each name in ``quantiles``.
+
+    ``counted`` holds each value ``h`` of a key in one row, with its count ``n``.
+    Quantiles interpolate as in ``percentile``, but are read off sorted running
+    counts, which spill to disk, instead of a map of all values per key.
+    """
+    return _read_quantiles(_with_ranks(counted, keys, "h"), keys, quantiles)
+
+
+def value_range(h: Column) -> Column:
+    """Number of the range that a headway lies in; each is about 6% wide and greater headways never have smaller numbers."""
+    return F.floor(F.signum(h) * F.log1p(F.abs(h)) * 16)
+
+
+def quantile_ranges(counted: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """The ranges that hold a value next to a quantile of their key.
+
+    ``counted`` holds each ``range`` of a key in one row, with its count ``n``.
+    ``below`` counts the key's values in lower ranges, ``total`` all of them.
+    """
+    near = F.lit(False)
+    for q in quantiles.values():
+        near = near | _holds(F.floor(_position(q))) | _holds(F.ceil(_position(q)))
+    return _with_ranks(counted, keys, "range").where(near).select(
+        *keys, "range", F.col("_from").alias("below"), F.col("_all").alias("total"))
+
+
+def ranged_quantiles(counted: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """Quantiles as in ``counted_quantiles`` from the values in ``quantile_ranges`` alone, each with its range's ``below`` and ``total``."""
+    ranks = _with_ranks(counted, [*keys, "below", "total"], "h")
+    return _read_quantiles(ranks.select(*keys, "h", *[(F.col(c) + F.col("below")).alias(c) for c in ("_from", "_to")],
+                                        F.col("total").alias("_all")), keys, quantiles)
+
+
 def finish_stats(cells: DataFrame, keys: list[str], quantiles: bool = True) -> DataFrame:
     """Second aggregation level: the statistics columns per key, plus
     ``headways``, the number of rows with an effective headway."""

@@ -5,8 +5,8 @@ selection against one network-wide fit.
 The whole pipeline of the data endpoint runs per selection inside Spark:
 statistics per selection and stop from shared cells, feature presence and
 the 3-stop gate per selection, caps as per-selection quantiles, z-scores from
-per-selection moments, and one small k-means fit per selection in a pandas
-task.  Every join is on a selection id, so nothing loops on the driver.
+per-selection moments, and one small k-means fit per selection, many to a
+pandas batch.  Every join is on a selection id, so nothing loops on the driver.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from headwise.operators.selections import (
     place_memberships,
     request_selection_columns,
     selection_cells,
+    selection_departures,
     selection_stats,
 )
 from headwise.operators.stats import drop_undefined_stats, with_ratio_and_cv
@@ -118,11 +119,12 @@ def selection_reports(departures: DataFrame, line_options: DataFrame,
     day, time_of_day, month) and sel_id.
     """
     wanted = selections.select(SEL_ID, *SELECTION).distinct()
-    cells = materialize(selection_cells(scan_departures(departures)), "selection-cells")
+    dep = selection_departures(scan_departures(departures))
+    cells = materialize(selection_cells(dep), "selection-cells")
     pairs = cells.select("stop_name", "route_id").distinct()
     members = place_memberships(pairs, line_options, corridor_stops)
     members = join_null_safe(members, wanted.select(*PLACE).distinct(), PLACE, "left_semi")
-    stats = selection_stats(cells, members, SELECTION, wanted=wanted)
+    stats = selection_stats(dep, cells, members, SELECTION, wanted=wanted)
     stats = with_ratio_and_cv(drop_undefined_stats(stats))
     stats = join_null_safe(stats, wanted, SELECTION).select(SEL_ID, *FILTERED_STATS_COLUMNS)
     return cluster_selections(materialize(stats, "selection-stats"))

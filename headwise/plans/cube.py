@@ -19,6 +19,7 @@ from headwise.operators.selections import (
     line_places,
     place_memberships,
     selection_cells,
+    selection_departures,
     selection_stats,
 )
 from headwise.functions.headway import time_band, weekday_name
@@ -59,10 +60,11 @@ def filter_cube(departures: DataFrame, line_options: DataFrame,
     is dropped, capped or clustered.  Equals stop_wait_stats run alone on
     each selection's rows.
     """
-    cells = materialize(selection_cells(scan_departures(departures)), "cube-cells")
+    dep = selection_departures(scan_departures(departures))
+    cells = materialize(selection_cells(dep), "cube-cells")
     pairs = cells.select("stop_name", "route_id").distinct()
     members = line_memberships(pairs, line_options, corridor_stops)
-    stats = selection_stats(cells, members, CUBE_KEYS, quantiles=quantiles)
+    stats = selection_stats(dep, cells, members, CUBE_KEYS, quantiles=quantiles)
     return stats.select(*CUBE_KEYS, "stop_name", *STAT_COLUMNS)
 
 

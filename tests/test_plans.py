@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from headwise.functions.params import Selection
 from headwise.operators.filters import filter_combined
 from headwise.operators.selections import choice_shapes, explode_choices, route_pools
-from headwise.operators.stats import counted_quantiles, stop_wait_stats
+from headwise.operators.stats import counted_quantiles, quantile_ranges, ranged_quantiles, stop_wait_stats, value_range
 from headwise.plans import batch, cube, dashboard, feed, journeys, usage
 from headwise.plans.common import Tables
 from headwise.sources.tables import scan_departures
@@ -88,6 +88,23 @@ def test_cube_keeps_no_map_of_all_values(spark):
     assert "percentile" not in _plan(cube.filter_cube(t.departures, t.line_options, t.corridor_stops))
 
 
+def test_ranges_near_quantiles_suffice(spark):
+    rows = spark.range(3000).select((F.col("id") % 7).alias("k"), F.when(F.col("id") % 7 == 3, 5.0).otherwise(
+        F.pmod(F.hash("id"), F.lit(4000)) / 2 - 100).alias("h")).withColumn("range", value_range(F.col("h")))
+    want = rows.groupBy("k").agg(*[F.percentile("h", q).alias(c) for c, q in (("m", 0.5), ("p", 0.9))])
+    quantiles = {"m": 0.5, "p": 0.9}
+    near = quantile_ranges(rows.groupBy("k", "range").agg(F.count("*").alias("n")), ["k"], quantiles)
+    single = rows.join(near, ["k", "range"]).groupBy("k", "below", "total", "h").agg(F.count("*").alias("n"))
+    assert single.agg(F.sum("n")).first()[0] < rows.count() / 2
+    got = ranged_quantiles(single, ["k"], quantiles)
+    assert [tuple(r) for r in got.orderBy("k").collect()] == [pytest.approx(tuple(r)) for r in want.orderBy("k").collect()]
+
+
+def test_cube_counts_single_headways_only_near_quantiles(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    assert "/quantile-ranges/" in _plan(cube.filter_cube(t.departures, t.line_options, t.corridor_stops))
+
+
 def test_selections_are_clustered_once(spark):
     t = Tables(spark, data_dir("sf0.001"))
     wanted = spark.createDataFrame([("x", "all", None, None, None, None)], "sel_id string, place_kind string, place_value string, "
