@@ -59,18 +59,15 @@ def lloyd(x: np.ndarray, k: int, seed: int = 42) -> np.ndarray:
 
 
 
-def kmeans_group_fitter(zcols: list[str], k_col: str, seed: int):
-    """applyInPandas function: label one group's points by ``lloyd``.
+def kmeans_fitter(width: int, seed: int):
+    """Pandas function: label the points of each row by ``lloyd``.
 
-    Points are ordered by stop name first, so a seed gives one result
-    whatever order Spark delivers the rows in.
+    A row holds one group: its points' features, ``width`` for each point in
+    turn, and the number of clusters.
     """
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("stop_name", na_position="first", kind="stable").copy()
-        x = pdf[zcols].astype("float64").fillna(0.0).to_numpy()
-        k = int(pdf[k_col].iloc[0]) if len(pdf) else 1
-        pdf["cluster"] = lloyd(x, k, seed)
-        return pdf
+    def fit(features: pd.Series, k: pd.Series) -> pd.Series:
+        groups = [np.asarray(x, dtype="float64").reshape(-1, width) for x in features]
+        return pd.Series([lloyd(np.where(np.isnan(x), 0.0, x), int(c), seed) for x, c in zip(groups, k)], dtype="object")
     return fit
 
 

@@ -3,8 +3,8 @@ waits, ranks and tier names.
 
 ``kmeans_labels`` fits Spark ML's KMeans for one selection.  Labels are
 arbitrary, so users read ``cluster_rank`` / ``tier``: clusters ordered by
-their mean wait.  ``grouped_kmeans`` fits many small selections at once, one
-pandas task per selection, for the batch reports.
+their mean wait.  ``grouped_kmeans`` fits many small selections at once, many
+to a pandas batch, for the batch reports.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headwise.functions.vectorized import kmeans_group_fitter
+from headwise.functions.vectorized import kmeans_fitter
 from headwise.schema import KMEANS_MAX_ITER, KMEANS_SEED
 from headwise.session import materialize
 
@@ -138,11 +138,17 @@ def grouped_kmeans(points: DataFrame, by: list[str], zcols: list[str],
     """Every column of ``points`` plus cluster, fitting each group apart.
 
     Each group is one selection's points, one per stop, so its size is
-    bounded by the network's stop count, not by data volume; it is fitted in
-    one pandas task.  NULL z values (features a selection does not keep)
-    count as 0 for every point, so they do not affect distances.
+    bounded by the network's stop count, not by data volume.  It becomes one row
+    with arrays, so a pandas batch fits many groups.  NULL z values (features a
+    selection does not keep) count as 0 for every point, so they do not affect
+    distances.
     """
-    schema = T.StructType(points.schema.fields
-                          + [T.StructField("cluster", T.IntegerType())])
-
-    return points.groupBy(*by).applyInPandas(kmeans_group_fitter(zcols, k_col, seed), schema)
+    others = [c for c in points.columns if c not in (*by, "stop_name")]
+    # Points are ordered by stop name, so a seed gives one result whatever order the rows come in.
+    groups = points.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("stop_name", *others))).alias("points"))
+    features = F.flatten(F.transform("points", lambda p: F.array(*[F.coalesce(p[z], F.lit(0.0)) for z in zcols])))
+    fit = F.pandas_udf(kmeans_fitter(len(zcols), seed), T.ArrayType(T.IntegerType()))
+    labeled = groups.withColumn("clusters", fit(features, F.col("points")[0][k_col]))
+    return (labeled.select(*by, F.inline(F.arrays_zip("points", "clusters")))
+            .select(*[c if c in by else F.col(f"points.{c}").alias(c) for c in points.columns],
+                    F.col("clusters").alias("cluster")))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headwise.functions.vectorized import lloyd
-from headwise.operators.clustering import kmeans_labels
+from headwise.operators.clustering import grouped_kmeans, kmeans_labels
 from headwise.plans import batch, dashboard
 from headwise.schema import FEATURES, REPORT_COLUMNS
 from tests.frames import data_dir
@@ -39,6 +39,20 @@ def test_lloyd_separates_pairs():
     assert all(labels[i] == labels[i + 1] for i in range(0, 8, 2))
 
 
+def test_many_selections_are_fitted_in_one_batch(spark):
+    rng = np.random.default_rng(3)
+    rows = [(g, None if i == 4 else f"s{i:02}", float(rng.normal()), None if g == 1 else float(rng.normal()), 1 + g % 4)
+            for g in range(12) for i in rng.permutation(9)]
+    points = spark.createDataFrame(rows, "g int, stop_name string, z_a double, z_b double, k int")
+    labeled = grouped_kmeans(points, ["g"], ZCOLS)
+    assert "FlatMapGroupsInPandas" not in labeled._jdf.queryExecution().executedPlan().toString()
+    found = {(r.g, r.stop_name): r.cluster for r in labeled.collect()}
+    for g in range(12):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: r[1] or "")
+        want = lloyd(np.array([[r[2], r[3] or 0.0] for r in mine]), 1 + g % 4)
+        assert [found[g, r[1]] for r in mine] == list(want)
+
+
 def test_lloyd_with_coinciding_points():
     x = np.zeros((5, 2))
     assert set(lloyd(x, 4)) == {0}
