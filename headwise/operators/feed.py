@@ -119,7 +119,8 @@ def clean_headways(df: DataFrame) -> DataFrame:
                            ("headway_branch_seconds", "headway_trunk_seconds") if c in df.columns})
 
 
-def latest_versions(dep: DataFrame, columns: list[str] = DEPARTURE_COLUMNS) -> DataFrame:
+def latest_versions(dep: DataFrame, columns: list[str] = DEPARTURE_COLUMNS,
+                    together: list[str] = EVENT_KEY[:2]) -> DataFrame:
     """One row per event (service_date, trip_id, stop_sequence): the version
     with the greatest recorded_at, NaN headways as NULL.
 
@@ -127,10 +128,11 @@ def latest_versions(dep: DataFrame, columns: list[str] = DEPARTURE_COLUMNS) -> D
     result does not depend on row order, and applying it again changes
     nothing.  Only ``columns`` are read and returned.  Rows are dealt by trip
     before they are grouped: they are sorted once, in small partitions, and later
-    steps over whole trips need no further shuffle.
+    steps over whole trips need no further shuffle.  ``together`` names other parts
+    of the event's key to deal by, such as the operating day.
     """
     values = [c for c in columns if c not in EVENT_KEY]
-    dealt = dep.select(*dict.fromkeys([*EVENT_KEY, "recorded_at", *values])).repartition(*EVENT_KEY[:2])
+    dealt = dep.select(*dict.fromkeys([*EVENT_KEY, "recorded_at", *values])).repartition(*together)
     latest = dealt.groupBy(*EVENT_KEY).agg(F.max_by(F.struct(*values), "recorded_at").alias("_v"))
     return clean_headways(latest.select(
         *[F.col(c) if c in EVENT_KEY else F.col(f"_v.{c}").alias(c) for c in columns]))

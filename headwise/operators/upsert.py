@@ -1,8 +1,8 @@
 """Event-keyed upserts into a Parquet table partitioned by operating day.
 
-Writes use Spark's rebalance hint on the partition column, so adaptive
-execution writes about one file per day for small days and splits large
-days into several files, instead of one file per task and day.
+Rows are dealt by operating day, reduced to the latest version per event and
+written by the same tasks, so they are shuffled once and each day becomes one
+file.
 
 A merge rewrites only the partitions (operating days) the batch touches:
 their current rows and the batch are reduced to the latest version per
@@ -25,8 +25,7 @@ PARTITION = "service_date"
 
 def create_event_table(df: DataFrame, path: str) -> None:
     """Write the latest version of every event as a new table."""
-    (latest_versions(df).select(*DEPARTURE_COLUMNS).hint("rebalance", PARTITION)
-     .write.mode("errorifexists").partitionBy(PARTITION).parquet(path))
+    latest_versions(df, together=[PARTITION]).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
 
 
 def read_event_table(spark: SparkSession, path: str) -> DataFrame:
@@ -45,9 +44,8 @@ def upsert_events(spark: SparkSession, path: str, batch: DataFrame, staging: str
     if path_status(spark, f"{staging}/_SUCCESS") is None:
         days = [row[0] for row in batch.select(PARTITION).distinct().collect()]  # calendar days
         current = read_event_table(spark, path).where(F.col(PARTITION).isin(days))
-        merged = latest_versions(current.unionByName(batch.select(*DEPARTURE_COLUMNS)))
-        (merged.select(*DEPARTURE_COLUMNS).hint("rebalance", PARTITION)
-         .write.mode("overwrite").partitionBy(PARTITION).parquet(staging))
+        merged = latest_versions(current.unionByName(batch.select(*DEPARTURE_COLUMNS)), together=[PARTITION])
+        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
     staged = spark.read.schema(DEPARTURES_SCHEMA).parquet(staging).select(*DEPARTURE_COLUMNS)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
