@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwise.operators.feed import canonical_name_udf, latest_versions
+from headwise.operators.feed import canonical_name_udf, clean_headways, latest_versions
 from headwise.operators.lookups import broadcast_if_small
 from headwise.schema import DEPARTURE_COLUMNS
 from headwise.session import materialize
@@ -26,6 +26,17 @@ def respelled_names(dep: DataFrame) -> DataFrame:
     return spelled.where(~F.col("canonical").eqNullSafe(F.col("stop_name")))
 
 
+def _clean_rows(rows: DataFrame, respelled: DataFrame, columns: list[str]) -> DataFrame:
+    names = broadcast_if_small(materialize(respelled, "respelled-names")).withColumn("respelled", F.lit(True))
+    nowhere = F.coalesce((F.col("stop_lat") == 0) & (F.col("stop_lon") == 0), F.lit(False))
+    known = rows.join(names, "stop_name", "left").withColumn(
+        "stop_name", F.when(F.col("respelled"), F.col("canonical")).otherwise(F.col("stop_name")))
+    return known.withColumns({
+        **{c: F.when(F.col(c) >= 0, F.col(c)) for c in HEADWAYS if c in rows.columns},
+        **{c: F.when(~nowhere, F.col(c)) for c in POSITION if c in rows.columns},
+    }).select(*columns)
+
+
 def clean_departures(dep: DataFrame, columns: list[str] = DEPARTURE_COLUMNS) -> DataFrame:
     """The latest version of every event, cleaned row by row.
 
@@ -35,15 +46,13 @@ def clean_departures(dep: DataFrame, columns: list[str] = DEPARTURE_COLUMNS) ->
     does the order or repetition of deliveries.  Only ``columns``, among them
     ``stop_name`` and the event's key, are read and returned.
     """
-    respelled = broadcast_if_small(materialize(respelled_names(dep), "respelled-names"))
-    nowhere = F.coalesce((F.col("stop_lat") == 0) & (F.col("stop_lon") == 0), F.lit(False))
     needed = list(dict.fromkeys([*columns, *(POSITION if set(POSITION) & set(columns) else [])]))
-    known = (latest_versions(dep, needed).join(respelled.withColumn("respelled", F.lit(True)), "stop_name", "left")
-             .withColumn("stop_name", F.when(F.col("respelled"), F.col("canonical")).otherwise(F.col("stop_name"))))
-    return known.withColumns({
-        **{c: F.when(F.col(c) >= 0, F.col(c)) for c in HEADWAYS if c in needed},
-        **{c: F.when(~nowhere, F.col(c)) for c in POSITION if c in needed},
-    }).select(*columns)
+    return _clean_rows(latest_versions(dep, needed), respelled_names(dep), columns)
+
+
+def clean_versions(dep: DataFrame) -> DataFrame:
+    """Every delivered row cleaned as in ``clean_departures``, for tables that pick the latest version themselves."""
+    return _clean_rows(clean_headways(dep), respelled_names(dep), DEPARTURE_COLUMNS)
 
 
 def at_station(cleaned: DataFrame) -> DataFrame:

@@ -11,21 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwise.operators.cleaning import at_station, clean_departures
+from headwise.operators.cleaning import at_station, clean_versions
 from headwise.operators.stats import finish_stats, headway_cells
 from headwise.operators.upsert import PARTITION, create_event_table, read_event_table, upsert_events
-from headwise.schema import STOP_STATS_COLUMNS
+from headwise.schema import ANALYSIS_COLUMNS, STOP_STATS_COLUMNS
 
 
 def _write_cells(days: DataFrame, store: str) -> None:
     # Rows without a station keep a cell, so no day that once had rows loses its partition.
-    (headway_cells(days, [PARTITION, "stop_name"]).hint("rebalance", PARTITION).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(f"{store}/cells"))
+    # Nearly every departure has a cell of its own, so rows are dealt by day before they are counted.
+    cells = headway_cells(days.select(*ANALYSIS_COLUMNS).repartition(PARTITION), [PARTITION, "stop_name"])
+    (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(f"{store}/cells"))
 
 
 def create_store(dep: DataFrame, store: str) -> None:
     """A new store over all departures delivered so far."""
-    create_event_table(clean_departures(dep), f"{store}/departures")
+    create_event_table(clean_versions(dep), f"{store}/departures")
     _write_cells(read_event_table(dep.sparkSession, f"{store}/departures"), store)
 
 
@@ -36,7 +38,7 @@ def add_delivery(spark: SparkSession, store: str, delivery: DataFrame, staging:
     an event wins, also when it moves the event to another station or to none.
     ``staging`` belongs to this delivery alone.
     """
-    days = upsert_events(spark, f"{store}/departures", clean_departures(delivery), staging)
+    days = upsert_events(spark, f"{store}/departures", clean_versions(delivery), staging)
     _write_cells(days, store)
 
 

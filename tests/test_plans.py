@@ -5,6 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from headwise.functions.params import Selection
+from headwise.operators import refresh
+from headwise.operators.cleaning import clean_versions
+from headwise.operators.feed import latest_versions
 from headwise.operators.filters import filter_combined
 from headwise.operators.selections import choice_shapes, explode_choices, route_pools
 from headwise.operators.stats import counted_quantiles, quantile_ranges, ranged_quantiles, stop_wait_stats, value_range
@@ -127,3 +130,19 @@ def test_feed_rows_are_dealt_before_they_are_grouped(spark, job):
 def test_trip_jobs_shuffle_only_what_they_use(spark, job):
     plan = _plan(getattr(journeys, job)(spark, data_dir("sf0.001")))
     assert "vehicle_label" not in plan and "headway_branch_seconds" not in plan
+
+
+def test_event_tables_are_shuffled_once_by_day(spark):
+    dep = Tables(spark, data_dir("sf0.001")).departures
+    assert "Exchange" not in _plan(clean_versions(dep)).replace("BroadcastExchange", "")
+    by_day = _plan(latest_versions(clean_versions(dep), together=["service_date"])).replace("BroadcastExchange", "")
+    assert by_day.count("Exchange") == 1 and "hashpartitioning(service_date#" in by_day
+
+
+def test_each_refreshed_day_is_one_file(spark, tmp_path):
+    dep = Tables(spark, data_dir("sf0.001")).departures
+    refresh.create_store(dep, f"{tmp_path}/store")
+    refresh.add_delivery(spark, f"{tmp_path}/store", dep, f"{tmp_path}/staging")
+    for table in ("departures", "cells"):
+        days = [len(list(day.glob("*.parquet"))) for day in (tmp_path / "store" / table).glob("service_date=*")]
+        assert days and set(days) == {1}
