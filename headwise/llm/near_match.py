@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwise.llm.graph import components
-from headwise.llm.shingles import MinHasher, jaccard_at_least, shingle_set, word_hashes
+from headwise.llm.shingles import MinHasher, distinct, jaccard_at_least, shingle_sets
 from headwise.session import materialize
 
 #: 32 bands of 4 minima miss a pair of similarity 0.75 once in 190,000 times.
 BANDS, ROWS = 32, 4
+#: Bytes of text whose shingles are hashed together; a longer text is alone.
+SLICE_BYTES = 1 << 20
 #: Minima in a sketch, of which one byte each is kept.
 SKETCH = 128
 #: How far below the threshold a pair's sketch may agree and still be
@@ -43,27 +45,38 @@ STRIP = 16
 BROADCAST_IDS = 2_000_000
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        ends = np.cumsum([len(text or b"") for text in batch["text"]])
+        for _, part in batch.groupby(ends // SLICE_BYTES):
+            yield part
+
+
 @lru_cache(maxsize=4)
 def _hasher(bands: int, rows: int) -> MinHasher:
     return MinHasher(bands, rows)
 
 
+def _cut(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Lists that lie one after the other, each as bytes."""
+    return [part.tobytes() for part in np.split(values, np.cumsum(sizes)[:-1])]
+
+
 def _sign(shingle_words: int, bands: int, rows: int) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = _hasher(bands, rows)
-        for batch in batches:
-            out = []
-            for node, text in zip(batch["node"], batch["text"]):
-                found = shingle_set(word_hashes(text), shingle_words)
-                if len(found) == 0:
-                    out.append((node, 0, None, None, None))
-                    continue
-                mixed = found * np.uint64(0xD6E8FEB86659FD93)
-                mixed ^= mixed >> np.uint64(32)
-                out.append((node, len(found), int(found.sum().view(np.int64)), int(mixed.sum().view(np.int64)),
-                            hasher.band_keys(hasher.minima(found))))
-            yield pd.DataFrame(out, columns=["node", "n_shingles", "key1", "key2", "bands"]).astype(
-                {"key1": "Int64", "key2": "Int64"})
+        for batch in _slices(batches):
+            found, sizes = shingle_sets(batch["text"], shingle_words)
+            mixed = found * np.uint64(0xD6E8FEB86659FD93)
+            mixed ^= mixed >> np.uint64(32)
+            empty, ends = sizes == 0, np.cumsum(sizes)
+            out = pd.DataFrame({"node": batch["node"].to_numpy(), "n_shingles": sizes})
+            for name, values in (("key1", found), ("key2", mixed)):
+                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values)))  # differences of wrapped sums are right
+                out[name] = pd.arrays.IntegerArray((sums[ends] - sums[ends - sizes]).view(np.int64), empty.copy())
+            keys = hasher.band_keys(hasher.minima(found, sizes))
+            out["bands"] = [None if none else key for none, key in zip(empty, keys)]
+            yield out
 
     return run
 
@@ -71,11 +84,11 @@ def _sign(shingle_words: int, bands: int, rows: int) -> Callable:
 def _sets(shingle_words: int) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = _hasher(1, SKETCH)
-        for batch in batches:
-            found = [shingle_set(word_hashes(text), shingle_words) for text in batch["text"]]
-            yield pd.DataFrame({"node": batch["node"], "shingles": [x.tobytes() for x in found], "sketch": [
-                (hasher.minima(x) & np.uint32(255)).astype(np.uint8).tobytes() for x in found],
-                "short": [np.unique((x >> np.uint64(32)).astype(np.uint32)).tobytes() for x in found]})
+        for batch in _slices(batches):
+            found, sizes = shingle_sets(batch["text"], shingle_words)
+            sketches = (hasher.minima(found, sizes) & np.uint32(255)).astype(np.uint8)
+            short = distinct((found >> np.uint64(32)).astype(np.uint32), sizes)
+            yield pd.DataFrame({"node": batch["node"], "shingles": _cut(found, sizes), "sketch": [x.tobytes() for x in sketches], "short": _cut(*short)})
 
     return run
 

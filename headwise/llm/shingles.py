@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 
 #: Odd multiplier that joins the word hashes of one shingle.
 JOIN = np.uint64(0x9E3779B97F4A7C15)
+#: Shingles whose minima are taken at once.
+BLOCK = 16_384
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
@@ -15,25 +20,49 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     Words are runs of bytes other than space and the five ASCII control
     characters from tab to carriage return; bytes methods follow that rule.
     """
-    words = text.lower().split() if text else []
+    return _hash(text.lower().split() if text else [])
+
+
+def _hash(words: list[bytes]) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
 
 
-def shingle_set(words: np.ndarray, size: int = 5) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``size`` words.
+def _join(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words."""
+    joined = np.full(max(0, len(words) - size + 1), size, np.uint64)
+    for offset in range(size):
+        joined = joined * JOIN + words[offset:offset + len(joined)]
+    return joined
+
+
+def shingle_sets(texts: Iterable[bytes | None], size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of all runs of ``size`` words of each text, one
+    text after the other, and how many each text has.
 
     A text with fewer words has one shingle, its whole word sequence; a text
-    without words has none.
+    without words has none.  Short texts cost far less together than alone.
     """
-    if len(words) == 0:
-        return words
-    size = min(size, len(words))
-    joined = np.full(len(words) - size + 1, size, np.uint64)
-    for offset in range(size):
-        joined = joined * JOIN + words[offset:offset + len(joined)]
-    return np.unique(joined)
+    words, ends = [], [0]
+    for text in texts:
+        words += text.lower().split() if text else []
+        ends.append(len(words))
+    words = _hash(words)
+    joined, runs = _join(words, size), []
+    for start, end in pairwise(ends):
+        run = joined[start:end - size + 1] if end - start >= size else _join(words[start:end], end - start)[:end - start]
+        run.sort()
+        runs.append(run)
+    return distinct(np.concatenate([np.empty(0, np.uint64), *runs]), np.array([len(run) for run in runs], np.int64))
+
+
+def distinct(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted lists that lie one after the other, and their sizes, without repeated values."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
+    return values[new], np.bincount(owner[new], minlength=len(sizes))
 
 
 def jaccard_at_least(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
@@ -59,17 +88,28 @@ class MinHasher:
         self.mix = random.integers(0, 2**63, (bands, rows), np.uint64) | np.uint64(1)
         self.salt = random.integers(0, 2**63, bands, np.uint64)
 
-    def minima(self, shingles: np.ndarray) -> np.ndarray:
-        """One minimum for each hash function; the set must not be empty."""
+    def minima(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """One row for each set, with a minimum for each hash function.
+
+        The sets lie one after the other in ``shingles``; the minima of an
+        empty set are the largest number.
+        """
         values = (shingles >> np.uint64(32)).astype(np.uint32)
-        best = np.full(len(self.scale), 0xFFFFFFFF, np.uint32)
-        for start in range(0, len(values), 1024):  # a block stays in the processor's cache
-            np.minimum(best, (values[start:start + 1024] * self.scale + self.shift).min(axis=1), out=best)
+        best = np.full((len(sizes), len(self.scale)), 0xFFFFFFFF, np.uint32)
+        full = np.flatnonzero(sizes)
+        ends = np.cumsum(sizes)[full]
+        starts = ends - sizes[full]
+        first = 0
+        while first < len(full):  # a block of sets stays in the processor's cache
+            last = max(first + 1, np.searchsorted(ends, starts[first] + BLOCK, "right"))
+            part, places = values[starts[first]:ends[last - 1]], starts[first:last] - starts[first]
+            best[full[first:last]] = np.array([np.minimum.reduceat(part * scale + shift, places) for scale, shift in zip(self.scale, self.shift)]).T
+            first = last
         return best
 
     def band_keys(self, minima: np.ndarray) -> np.ndarray:
-        """One signed 64-bit key for each band; equal keys mean equal bands."""
-        parts = minima.reshape(self.bands, self.rows).astype(np.uint64) + np.uint64(1)
-        keys = (parts * self.mix).sum(axis=1, dtype=np.uint64) + self.salt
+        """One signed 64-bit key for each set and band; equal keys mean equal bands."""
+        parts = minima.reshape(-1, self.bands, self.rows).astype(np.uint64) + np.uint64(1)
+        keys = (parts * self.mix).sum(axis=2, dtype=np.uint64) + self.salt
         keys ^= keys >> np.uint64(29)
         return (keys * JOIN).view(np.int64)
